@@ -41,7 +41,16 @@ def repeat_by_key_matches(left: DataFrame, left_key: str, right: DataFrame, righ
     and only the left columns remain, exactly as ``left.join(right).select(left.*)``
     but without shuffling the right side's rows.
     """
-    counts = key_counts(right, right_key).alias("__r")
+    return repeat_by_counts(left, left_key, key_counts(right, right_key))
+
+
+def repeat_by_counts(left: DataFrame, left_key: str, counts: DataFrame) -> DataFrame:
+    """Repeat each ``left`` row by the count of its key in a :func:`key_counts` frame.
+
+    Rows whose key is absent (or null) are dropped. Useful when the counts
+    are computed once and reused, as by incremental loads.
+    """
+    counts = counts.alias("__r")
     lhs = left.alias("__l")
     joined = lhs.join(counts, F.col(f"__l.`{left_key}`") == F.col(f"__r.{_KEY}"), "inner")
     repeated = joined.withColumn(_COUNT, F.explode(F.array_repeat(F.lit(True), F.col(f"__r.{_COUNT}").cast("int"))))

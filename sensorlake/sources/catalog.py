@@ -60,7 +60,7 @@ def catalog_columns(spark: SparkSession, database: str, tables: list[str]) -> Da
     """Columns of registered tables as the catalog reports them (name, 1-based ordinal, type)."""
     rows = []
     for table in tables:
-        for i, col in enumerate(spark.catalog.listColumns(table, database), start=1):
+        for i, col in enumerate(spark.catalog.listColumns(f"{database}.{table}"), start=1):
             rows.append((table, col.name, i, col.dataType))
     return spark.createDataFrame(rows, "table_name string, column_name string, ordinal int, data_type string")
 
