@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import normalized_email
-from sensorlake.operators import consent, joins, rows
+from sensorlake.operators import consent, graph, joins, rows
 from sensorlake.plans import zones
 from sensorlake.sources.landing import Landing
 
@@ -265,3 +265,28 @@ WITH cur AS ({_CURRENT_SQL})
 SELECT a.* FROM accelerometer_landing a
 WHERE a.user IN (SELECT email FROM cur WHERE shareWithResearchAsOfDate IS NOT NULL)
 """
+
+
+def device_sharing_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mails linked directly or through chains of shared device serials.
+
+    Each distinct non-null e-mail gets ``group_id``, the smallest e-mail of
+    its connected component in the e-mail/serial graph, and the component's
+    numbers of e-mails and serials.
+    """
+    cust = Landing.from_folder(spark, folder).customer
+    emails = cust.where(F.col("email").isNotNull()).select("email")
+    edges = cust.where(F.col("email").isNotNull() & F.col("serialNumber").isNotNull()).select("email", "serialNumber")
+    email_labels, serial_labels = graph.bipartite_components(edges, emails, "email", "serialNumber")
+    email_counts = email_labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_emails"))
+    serial_counts = serial_labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_serials"))
+    return (
+        email_labels.join(email_counts, "label")
+        .join(serial_counts, "label", "left")
+        .select(
+            "email",
+            F.col("label").alias("group_id"),
+            "group_emails",
+            F.coalesce(F.col("group_serials"), F.lit(0)).cast("long").alias("group_serials"),
+        )
+    )
