@@ -39,46 +39,85 @@ NUMERIC_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # A JSON object spans the whole line: it starts with '{' and ends with '}'.
 OBJECT_SPAN = r"^\s*[{][\s\S]*[}]\s*$"
 
-_NUMBER_TYPES = "(vt = 'BIGINT' OR vt = 'DOUBLE' OR vt = 'FLOAT' OR vt LIKE 'DECIMAL%')"
+_NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
 
 
-def _value(lower_name: str) -> str:
-    """SQL for the variant value of the key equal to ``lower_name`` ignoring case."""
-    return f"get(map_values(map_filter(__obj, (k, v) -> lower(k) = '{lower_name}')), 0)"
+def _col_names(i: int) -> tuple[str, str, str]:
+    return f"__v{i}", f"__t{i}", f"__s{i}"
 
 
-def _typed(field: T.StructField) -> tuple[Column, Column]:
-    """(value, ok) expressions for one declared column."""
-    val = _value(field.name.lower())
-    vt = f"schema_of_variant({val})"
-    text = f"try_variant_get({val}, '$', 'string')"
-    absent = f"({val} IS NULL OR {vt} = 'VOID')"
+def _typed(i: int, field: T.StructField) -> tuple[Column, Column]:
+    """(value, ok) of one declared column from its staged variant, type and text."""
+    v, t, s = (F.col(c) for c in _col_names(i))
+    absent = v.isNull() | (t == "VOID")
     dtype = field.dataType
     if isinstance(dtype, T.StringType):
-        ok = f"({absent} OR {vt} = 'STRING')"
-        value = f"CASE WHEN {vt} = 'STRING' THEN {text} END"
-    elif isinstance(dtype, (T.LongType, T.IntegerType)):
+        is_text = t == "STRING"
+        return F.when(is_text, s), absent | is_text
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
         target = "bigint" if isinstance(dtype, T.LongType) else "int"
-        from_text = f"CASE WHEN {text} RLIKE '{INTEGER_TEXT}' THEN try_cast({text} AS {target}) END"
-        from_number = f"try_cast(try_variant_get({val}, '$', 'bigint') AS {target})"
-        value = f"CASE WHEN {vt} = 'BIGINT' THEN {from_number} WHEN {vt} = 'STRING' THEN {from_text} END"
-        ok = f"({absent} OR ({vt} IN ('BIGINT', 'STRING') AND {value} IS NOT NULL))"
-    elif isinstance(dtype, (T.FloatType, T.DoubleType)):
+        from_text = F.when(s.rlike(INTEGER_TEXT), F.expr(f"try_cast({_col_names(i)[2]} AS {target})"))
+        from_number = F.expr(f"try_cast(try_variant_get({_col_names(i)[0]}, '$', 'bigint') AS {target})")
+        value = F.when(t == "BIGINT", from_number).when(t == "STRING", from_text)
+        return value, absent | (t.isin("BIGINT", "STRING") & value.isNotNull())
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
         target = "float" if isinstance(dtype, T.FloatType) else "double"
-        numeric = _NUMBER_TYPES.replace("vt", vt)
-        from_text = f"CASE WHEN {text} RLIKE '{NUMERIC_TEXT}' THEN try_cast({text} AS {target}) END"
-        value = f"CASE WHEN {numeric} OR {vt} = 'STRING' THEN {from_text} END"
-        ok = f"({absent} OR (({numeric} OR {vt} = 'STRING') AND {value} IS NOT NULL))"
-    else:
-        raise TypeError(f"unsupported landing column type {dtype}")
-    return F.expr(value).cast(dtype), F.expr(ok)
-
-
-def _stage(lines: DataFrame, body: str) -> DataFrame:
-    """Add the line's key list and its object as ``map<string, variant>``."""
-    return lines.withColumn("__keys", F.expr(f"json_object_keys(`{body}`)")).withColumn(
-        "__obj", F.expr(f"try_variant_get(try_parse_json(`{body}`), '$', 'map<string,variant>')")
-    )
+        numeric = t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
+        from_text = F.when(s.rlike(NUMERIC_TEXT), F.expr(f"try_cast({_col_names(i)[2]} AS {target})"))
+        value = F.when(numeric | (t == "STRING"), from_text)
+        return value, absent | ((numeric | (t == "STRING")) & value.isNotNull())
+    raise TypeError(f"unsupported landing column type {dtype}")
+
+
+def _stage(lines: DataFrame, body: str, schema: T.StructType | None = None) -> DataFrame:
+    """Parse each line once and stage what the classification needs.
+
+    ``__obj`` is the line as ``map<string, variant>`` (null unless it is a
+    JSON object without exact duplicate keys); ``__keys`` its keys, or, when
+    the variant parser rejected the line, the keys ``json_object_keys`` finds
+    (which include exact duplicates); ``__lkeys`` the lower-cased keys. For
+    each declared column ``i`` of ``schema``: ``__v{i}`` its value (key
+    matched ignoring case), ``__t{i}`` the value's type and ``__s{i}`` its text.
+    Staged in separate projections, so each is computed once per line.
+    """
+    return _stage_values(_parse(lines, body), schema) if schema is not None else _parse(lines, body)
+
+
+def _parse(lines: DataFrame, body: str) -> DataFrame:
+    obj = lines.withColumn("__obj", F.expr(f"try_variant_get(try_parse_json(`{body}`), '$', 'map<string,variant>')"))
+    return obj.withColumn(
+        "__keys", F.coalesce(F.map_keys("__obj"), F.expr(f"json_object_keys(`{body}`)"))
+    ).withColumn("__lkeys", F.transform("__keys", lambda k: F.lower(k)))
+
+
+def _stage_values(parsed: DataFrame, schema: T.StructType) -> DataFrame:
+    vals = parsed
+    for i, field in enumerate(schema.fields):
+        pos = F.array_position("__lkeys", field.name.lower())
+        vals = vals.withColumn(_col_names(i)[0], F.get(F.map_values("__obj"), (pos - 1).cast("int")))
+    typed = vals
+    for i, _ in enumerate(schema.fields):
+        v, t, s = _col_names(i)
+        typed = typed.withColumn(t, F.expr(f"schema_of_variant({v})")).withColumn(
+            s, F.expr(f"try_variant_get({v}, '$', 'string')")
+        )
+    return typed
+
+
+def _value_columns(schema: T.StructType) -> list[str]:
+    return [c for i, _ in enumerate(schema.fields) for c in _col_names(i)]
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Pin the columns of ``df`` so that later filters cannot recompute them.
+
+    Catalyst pushes a filter on a computed column below the projection that
+    computes it by copying the expression into the filter. For the line
+    classification that copies the whole JSON parse (once per reference,
+    several times per line). A one-row-per-row generator is a boundary no
+    filter is pushed through, so each line is parsed exactly once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
 
 
 def _is_blank(body: str) -> Column:
@@ -86,12 +125,11 @@ def _is_blank(body: str) -> Column:
     return b.isNull() | b.rlike(r"^\s*$")
 
 
-def _reason(schema: T.StructType, body: str, typed: dict[str, tuple[Column, Column]] | None = None) -> Column:
+def _reason(schema: T.StructType, body: str, typed: dict[str, tuple[Column, Column]]) -> Column:
     """Why a staged line is bad under ``schema``; null for blank and good lines."""
     b = F.col(body)
-    typed = typed or {f.name: _typed(f) for f in schema.fields}
     not_object = F.col("__obj").isNull() | ~b.rlike(OBJECT_SPAN)
-    duplicate = F.size(F.array_distinct(F.transform("__keys", lambda k: F.lower(k)))) < F.size("__keys")
+    duplicate = F.size(F.array_distinct("__lkeys")) < F.size("__lkeys")
     all_ok = F.lit(True)
     for _, ok in typed.values():
         all_ok = all_ok & F.coalesce(ok, F.lit(False))
@@ -114,11 +152,11 @@ def classify_lines(lines: DataFrame, schema: T.StructType, body: str = "body") -
     All other columns of ``lines`` are kept, so callers carry their line
     identity (``file_path``, ``line_no``) through.
     """
-    typed = {f.name: _typed(f) for f in schema.fields}
-    out = _stage(lines, body).withColumn(REASON, _reason(schema, body, typed)).withColumn(STATUS, _status(body))
-    for name, (value, _) in typed.items():
-        out = out.withColumn(name, F.when(F.col(STATUS) == "good", value))
-    return out.drop("__keys", "__obj")
+    typed = {f.name: _typed(i, f) for i, f in enumerate(schema.fields)}
+    out = _stage(lines, body, schema).withColumn(REASON, _reason(schema, body, typed)).withColumn(STATUS, _status(body))
+    values = [F.when(F.col(STATUS) == "good", value).cast(schema[name].dataType).alias(name) for name, (value, _) in typed.items()]
+    keep = [F.col(f"`{c}`") for c in lines.columns if c not in schema.fieldNames()]
+    return evaluate_once(out.select(*keep, REASON, STATUS, *values))
 
 
 def line_status(records: DataFrame, body: str = "body") -> DataFrame:
@@ -127,11 +165,17 @@ def line_status(records: DataFrame, body: str = "body") -> DataFrame:
     Each line is judged by the schema of its own ``source``; a non-blank line
     of an unknown source is bad with reason ``unknown_source``.
     """
+    out = _parse(records, body)
+    for source, schema in schemas.LANDING_SCHEMAS.items():
+        staged = _stage_values(out, schema)
+        typed = {f.name: _typed(i, f) for i, f in enumerate(schema.fields)}
+        out = staged.withColumn(f"__reason_{source}", _reason(schema, body, typed)).drop(*_value_columns(schema))
     reason = F.lit("unknown_source")
-    for source, schema in reversed(list(schemas.LANDING_SCHEMAS.items())):
-        reason = F.when(F.col("source") == source, _reason(schema, body)).otherwise(reason)
+    for source in reversed(list(schemas.LANDING_SCHEMAS)):
+        reason = F.when(F.col("source") == source, F.col(f"__reason_{source}")).otherwise(reason)
     reason = F.when(_is_blank(body), F.lit(None)).otherwise(reason)
-    return _stage(records, body).withColumn(REASON, reason).withColumn(STATUS, _status(body)).drop("__keys", "__obj")
+    out = out.withColumn(REASON, reason).withColumn(STATUS, _status(body))
+    return evaluate_once(out.drop("__obj", "__keys", "__lkeys", *[f"__reason_{s}" for s in schemas.LANDING_SCHEMAS]))
 
 
 def good_rows(classified: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:

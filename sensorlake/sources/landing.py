@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake import schemas
@@ -34,7 +35,23 @@ def steptrainer_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_records(spark: SparkSession, folder: str) -> DataFrame:
-    return _read(spark, folder, "landing_records", schemas.LANDING_RECORDS)
+    """Raw delivered lines, spread over all cores for parsing when stored in few files."""
+    return spread(_read(spark, folder, "landing_records", schemas.LANDING_RECORDS), "file_path", "line_no")
+
+
+def spread(lines: DataFrame, *keys: str) -> DataFrame:
+    """Hash-distribute lines over all cores when the input has fewer partitions.
+
+    Parsing is CPU-bound; a raw table stored in a few large files would
+    otherwise parse on a few cores. Inputs that already have enough
+    partitions (the usual case at scale) are left as they are, without a
+    shuffle.
+    """
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if lines.isStreaming or lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, *[F.col(k) for k in keys]) if keys else lines.repartition(cores)
 
 
 @dataclass(frozen=True)
