@@ -115,7 +115,7 @@ def feature_profile_from_sides(step: DataFrame, accel: DataFrame) -> DataFrame:
         mean = F.when(n > 0, total / n)
         var = F.when(n > 1, F.greatest(F.lit(0.0), (F.col(f"{feature}__q") - total * total / n) / (n - 1)))
         rows.append(
-            totals.select(
+            F.struct(
                 F.lit(feature).alias("feature"),
                 F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
                 n.alias("non_null"),
@@ -125,10 +125,16 @@ def feature_profile_from_sides(step: DataFrame, accel: DataFrame) -> DataFrame:
                 F.sqrt(var).alias("stddev_value"),
             )
         )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    return unpivot_rows(totals, rows)
+
+
+def unpivot_rows(one_row: DataFrame, rows: list) -> DataFrame:
+    """Turn one aggregate row into several output rows, each built from a struct.
+
+    A single generator over the aggregate (instead of a union of selects)
+    evaluates the aggregate once.
+    """
+    return one_row.select(F.inline(F.array(*rows)))
 
 
 def ml_feature_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
@@ -140,8 +146,8 @@ def ml_feature_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_00
     ml = zones.Zones.from_folder(spark, folder).machinelearning_curated
     probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     agg = ml.agg(*[F.percentile_approx(F.col(f).cast("double"), probs, accuracy).alias(f) for f in FEATURES])
-    parts = [
-        agg.select(
+    rows = [
+        F.struct(
             F.lit(f).alias("feature"),
             F.col(f)[0].alias("q25"),
             F.col(f)[1].alias("q50"),
@@ -149,10 +155,7 @@ def ml_feature_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_00
         )
         for f in FEATURES
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return unpivot_rows(agg, rows)
 
 
 def daily_reading_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,35 +203,44 @@ def top_reading_users(spark: SparkSession, folder: str, top: int = 10) -> DataFr
 
 
 def join_key_skew(spark: SparkSession, folder: str) -> DataFrame:
-    """Most frequent value of every join key column, its rows and share of the table."""
+    """Most frequent value of every join key column, its rows and share of the table.
+
+    Per table, one aggregate counts rows and each key column's nulls; per key
+    column, a partial aggregate counts values and a per-partition top-1
+    (``TakeOrderedAndProject``) picks the most frequent, ties to the smallest.
+    """
     landing = Landing.from_folder(spark, folder)
-    out = None
-    for table, column in JOIN_KEYS:
+    stats = None
+    tops = None
+    for table in ("customer_landing", "accelerometer_landing", "steptrainer_landing"):
         df = _landing_table(landing, table)
-        name = f"{table}.{column}"
-        top = (
-            df.where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("v"))
-            .agg(F.count(F.lit(1)).alias("top_rows"))
-            .orderBy(F.col("top_rows").desc(), F.col("v").asc())
-            .limit(1)
-            .select(F.lit(name).alias("k"), F.col("v").cast("string").alias("top_value"), "top_rows")
-        )
-        stats = df.agg(
-            F.count(F.lit(1)).alias("total_rows"), F.count_if(F.col(column).isNull()).alias("null_rows")
-        ).select(F.lit(name).alias("key_column"), "total_rows", "null_rows")
-        row = stats.join(top, stats["key_column"] == top["k"], "left").select(
-            "key_column",
-            "top_value",
-            F.coalesce(F.col("top_rows"), F.lit(0)).cast("long").alias("top_rows"),
-            "total_rows",
-            "null_rows",
-            F.when(F.col("total_rows") > 0, F.coalesce(F.col("top_rows"), F.lit(0)) / F.col("total_rows"))
-            .cast("double")
-            .alias("share"),
+        cols = [c for t, c in JOIN_KEYS if t == table]
+        agg = df.agg(F.count(F.lit(1)).alias("total_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        part = unpivot_rows(
+            agg,
+            [F.struct(F.lit(f"{table}.{c}").alias("key_column"), F.col("total_rows"), F.col(c).alias("null_rows")) for c in cols],
         )
-        out = row if out is None else out.unionByName(row)
-    return out
+        stats = part if stats is None else stats.unionByName(part)
+        for column in cols:
+            top = (
+                df.where(F.col(column).isNotNull())
+                .groupBy(F.col(column).alias("v"))
+                .agg(F.count(F.lit(1)).alias("top_rows"))
+                .orderBy(F.col("top_rows").desc(), F.col("v").asc())
+                .limit(1)
+                .select(F.lit(f"{table}.{column}").alias("k"), F.col("v").cast("string").alias("top_value"), "top_rows")
+            )
+            tops = top if tops is None else tops.unionByName(top)
+    joined = stats.join(tops, stats["key_column"] == tops["k"], "left")
+    top_rows = F.coalesce(F.col("top_rows"), F.lit(0)).cast("long")
+    return joined.select(
+        "key_column",
+        "top_value",
+        top_rows.alias("top_rows"),
+        "total_rows",
+        "null_rows",
+        F.when(F.col("total_rows") > 0, top_rows / F.col("total_rows")).cast("double").alias("share"),
+    )
 
 
 def approx_distinct_entities(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
@@ -239,9 +251,12 @@ def approx_distinct_entities(spark: SparkSession, folder: str, rsd: float = 0.01
         cols = [c for t, c in JOIN_KEYS if t == table]
         df = _landing_table(landing, table)
         agg = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols])
-        for c in cols:
-            row = agg.select(F.lit(f"{table}.{c}").alias("column_name"), F.col(c).cast("double").alias("approx_distinct"))
-            out = row if out is None else out.unionByName(row)
+        rows = [
+            F.struct(F.lit(f"{table}.{c}").alias("column_name"), F.col(c).cast("double").alias("approx_distinct"))
+            for c in cols
+        ]
+        part = unpivot_rows(agg, rows)
+        out = part if out is None else out.unionByName(part)
     return out
 
 

@@ -42,14 +42,22 @@ def _count(df: DataFrame) -> DataFrame:
 
 
 def zone_count_frames(z: zones.Zones) -> dict[str, DataFrame]:
-    """One single-row ``n`` frame per counted table."""
+    """Single-row frames of counts, keyed by counted table.
+
+    The three customer counts come from one pass over the customer table;
+    the frame with column ``n`` for each other table.
+    """
     landing = z.landing
+    share = F.col("shareWithResearchAsOfDate")
+    customers = landing.customer.agg(
+        F.count(F.lit(1)).alias("customer_landing"),
+        F.count_if(share.isNull()).alias("no_consent"),
+        F.count_if(share.isNotNull()).alias("customer_trusted"),
+    )
     return {
-        "customer_landing": _count(landing.customer),
+        "customers": customers,
         "accelerometer_landing": _count(landing.accelerometer),
         "steptrainer_landing": _count(landing.steptrainer),
-        "no_consent": _count(landing.customer.where(F.col("shareWithResearchAsOfDate").isNull())),
-        "customer_trusted": _count(z.customer_trusted),
         "accelerometer_trusted": _matched_count(landing.accelerometer, "user", z.customer_trusted, "email"),
         "steptrainer_trusted": _matched_count(landing.steptrainer, "serialNumber", z.customer_curated, "serialNumber"),
         "customer_curated": _count(z.customer_curated),
@@ -63,10 +71,18 @@ def zone_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The nine validation counts: landing, trusted and curated tables, and customers without consent."""
     z = zones.Zones.from_folder(spark, folder)
     frames = zone_count_frames(z)
-    out = None
+    customer_tables = ("customer_landing", "no_consent", "customer_trusted")
+    customer_rows = [
+        F.struct(F.lit(zone).alias("zone"), F.lit(check).alias("check_name"), F.col(table).alias("row_count"))
+        for zone, check, table in ZONE_COUNTS
+        if table in customer_tables
+    ]
+    out = frames["customers"].select(F.inline(F.array(*customer_rows)))
     for zone, check, table in ZONE_COUNTS:
+        if table in customer_tables:
+            continue
         row = frames[table].select(F.lit(zone).alias("zone"), F.lit(check).alias("check_name"), F.col("n").alias("row_count"))
-        out = row if out is None else out.unionByName(row)
+        out = out.unionByName(row)
     return out
 
 
