@@ -85,15 +85,34 @@ def read_landing_table(spark: SparkSession, database: str, name: str) -> DataFra
     return classified.where(F.col(json_lines.STATUS) == "good").select(*schema.fieldNames())
 
 
+def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Run ``sql`` with each frame visible as a temporary view of its keyword name.
+
+    The views are session-scoped names for the frames' logical plans, so
+    Catalyst optimises the SQL and the frames' plans as one query.
+    """
+    for name, df in frames.items():
+        df.createOrReplaceTempView(_check(name))
+    return spark.sql(sql)
+
+
 def write_json_table(
-    spark: SparkSession, df: DataFrame, database: str, name: str, location: str, mode: str = "overwrite"
+    spark: SparkSession,
+    df: DataFrame,
+    database: str,
+    name: str,
+    location: str,
+    mode: str = "overwrite",
+    partition_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Store ``df`` as JSON Lines at ``location`` and register or update ``database.name``.
 
     ``mode`` is ``overwrite`` (replace the table's rows) or ``append``. On
     append, columns of ``df`` the table lacks are first added to the catalog
-    entry, so the table gains them and earlier rows read them as null. Returns
-    the table as read back by name with its registered schema.
+    entry, so the table gains them and earlier rows read them as null.
+    ``partition_by`` names columns to lay the files out by (``col=value``
+    folders), which readers filtering on them prune. Returns the table as read
+    back by name with its registered schema.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be overwrite or append, not {mode!r}")
@@ -109,15 +128,24 @@ def write_json_table(
         if mode == "overwrite":
             spark.sql(f"DROP TABLE {full}")
     if not spark.catalog.tableExists(f"{database}.{name}"):
-        register_json_table(spark, database, name, df.schema, location)
+        if partition_by:
+            df.limit(0).write.mode("overwrite").format("json").partitionBy(*partition_by).option(
+                "path", location
+            ).saveAsTable(full)
+        else:
+            register_json_table(spark, database, name, df.schema, location)
         if mode == "overwrite":
-            df.write.mode("overwrite").json(location)
+            df.write.mode("overwrite").partitionBy(*partition_by).json(location)
+            if partition_by:
+                spark.sql(f"MSCK REPAIR TABLE {full}")
             spark.catalog.refreshTable(full)
             return spark.table(full)
     target = spark.table(full).schema
     aligned = df.select(*[
         (df[f.name] if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in target.fields
     ])
-    aligned.write.mode("append").json(table_location(spark, database, name))
+    aligned.write.mode("append").partitionBy(*partition_by).json(table_location(spark, database, name))
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {full}")
     spark.catalog.refreshTable(full)
     return spark.table(full)

@@ -95,3 +95,26 @@ def test_raw_to_curated_on_golden_lines(spark, scratch_dir):
     assert got == sorted([(2000, 10, 1.0, 0.0, -1.0)] * 2 + [(2000, 10, 4.0, 0.5, -1.0)] + [(6000, 20, 5.0, 0.25, -1.0)] * 2)
     assert spark.table("raw_test.landing_quarantine").count() == 0
     assert spark.table("raw_test.customer_landing").count() == 8
+
+
+def test_sql_over_views_runs_the_time_join(spark):
+    z = zones.Zones(golden.landing(spark))
+    ml = catalog.sql_over_views(
+        spark,
+        """SELECT st.*, acc.x, acc.y, acc.z FROM steptrainer_trusted st
+           JOIN accelerometer_trusted acc ON st.sensorReadingTime = acc.timestamp""",
+        steptrainer_trusted=z.steptrainer_trusted,
+        accelerometer_trusted=z.accelerometer_trusted,
+    )
+    assert ml.exceptAll(z.machinelearning_curated).count() == 0
+    assert z.machinelearning_curated.exceptAll(ml).count() == 0
+
+
+def test_partitioned_zone_table(spark, scratch_dir):
+    df = zones.Zones(golden.landing(spark)).steptrainer_trusted
+    loc = os.path.join(scratch_dir, "parts")
+    back = catalog.write_json_table(spark, df, "io_test", "parts", loc, partition_by=("sensorReadingTime",))
+    assert sorted(back.columns) == sorted(df.columns) and back.count() == df.count()
+    again = catalog.write_json_table(spark, df, "io_test", "parts", loc, mode="append", partition_by=("sensorReadingTime",))
+    assert again.count() == 2 * df.count()
+    assert any(name.startswith("sensorReadingTime=") for name in os.listdir(loc))
