@@ -290,3 +290,42 @@ def device_sharing_groups(spark: SparkSession, folder: str) -> DataFrame:
             F.coalesce(F.col("group_serials"), F.lit(0)).cast("long").alias("group_serials"),
         )
     )
+
+
+def near_miss_time_readings(spark: SparkSession, folder: str, tolerance_ms: int = 1) -> DataFrame:
+    """Trusted step-trainer rows that miss the exact-time join by at most ``tolerance_ms``.
+
+    One row per trusted step-trainer row with no accelerometer reading at
+    exactly its time, and per offset ``d`` (``0 < |d| <= tolerance_ms``) at
+    which trusted accelerometer readings exist: ``offset_ms = d`` and
+    ``accel_rows``, the trusted readings at ``sensorReadingTime + d``. Shows
+    what the exact-millisecond rule discards. Accelerometer times are reduced
+    to per-time counts first; step rows are matched by equi-joins on shifted
+    times, never by a range join.
+    """
+    z = zones.Zones.from_folder(spark, folder)
+    accel_times = (
+        z.accelerometer_trusted.where(F.col("timeStamp").isNotNull())
+        .groupBy(F.col("timeStamp").alias("t"))
+        .agg(F.count(F.lit(1)).alias("accel_rows"))
+    )
+    missed = joins.drop_matching_keys(
+        z.steptrainer_trusted.where(F.col("sensorReadingTime").isNotNull()), "sensorReadingTime", accel_times, "t"
+    )
+    offsets = [d for d in range(-tolerance_ms, tolerance_ms + 1) if d != 0]
+    shifted = missed.withColumn("offset_ms", F.explode(F.array(*[F.lit(d) for d in offsets])))
+    cond = (F.col("s.sensorReadingTime") + F.col("s.offset_ms")) == F.col("a.t")
+    return shifted.alias("s").join(accel_times.alias("a"), cond, "inner").select(
+        "s.sensorReadingTime", "s.distanceFromObject", F.col("s.offset_ms").cast("int").alias("offset_ms"), "a.accel_rows"
+    )
+
+
+NEAR_MISS_TIME_READINGS_SQL = zones._CURATED_CTE + """,
+accel_times AS (SELECT timeStamp AS t, count(*) AS accel_rows FROM accel_trusted
+                WHERE timeStamp IS NOT NULL GROUP BY 1),
+missed AS (SELECT * FROM step_trusted st WHERE st.sensorReadingTime IS NOT NULL
+           AND NOT EXISTS (SELECT 1 FROM accel_times a WHERE a.t = st.sensorReadingTime))
+SELECT m.sensorReadingTime, m.distanceFromObject, CAST(o.d AS INTEGER) AS offset_ms, a.accel_rows
+FROM missed m CROSS JOIN (VALUES (-1), (1)) AS o(d)
+JOIN accel_times a ON a.t = m.sensorReadingTime + o.d
+"""

@@ -21,6 +21,7 @@ CASES = [
     (audits.customer_current_version, audits.CUSTOMER_CURRENT_VERSION_SQL),
     (audits.consent_revoked_customers, audits.CONSENT_REVOKED_CUSTOMERS_SQL),
     (audits.accelerometer_trusted_current_consent, audits.ACCELEROMETER_TRUSTED_CURRENT_CONSENT_SQL),
+    (audits.near_miss_time_readings, audits.NEAR_MISS_TIME_READINGS_SQL),
     (profiles.time_join_fanout, profiles.TIME_JOIN_FANOUT_SQL),
     (profiles.approx_time_join_size, profiles.APPROX_TIME_JOIN_SIZE_SQL),
     (profiles.ml_feature_profile, profiles.ML_FEATURE_PROFILE_SQL),
