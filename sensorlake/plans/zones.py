@@ -43,11 +43,14 @@ def accelerometer_trusted(accelerometer_landing: DataFrame, customer_trusted_df:
 def customer_curated(customer_trusted_df: DataFrame, accelerometer_trusted_df: DataFrame) -> DataFrame:
     """Distinct consenting records whose e-mail has at least one trusted reading.
 
-    Written as a semi-join against the distinct readers followed by a
-    whole-row distinct: one row per distinct record, never one per reading.
+    Written as a whole-row distinct followed by a semi-join against the
+    distinct readers: one row per distinct record, never one per reading. The
+    distinct comes first so that it is partitioned by all nine columns (and
+    partially aggregated per task) rather than by e-mail alone, and the
+    semi-join on e-mail stays splittable by AQE when one e-mail is hot.
     """
-    active = joins.keep_matching_keys(customer_trusted_df, "email", accelerometer_trusted_df, "user")
-    return rows.distinct_rows(active)
+    distinct = rows.distinct_rows(customer_trusted_df)
+    return joins.keep_matching_keys(distinct, "email", accelerometer_trusted_df, "user")
 
 
 def customer_curated_from_landing(customer_trusted_df: DataFrame, accelerometer_landing: DataFrame) -> DataFrame:
