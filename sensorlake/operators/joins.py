@@ -14,6 +14,15 @@ repeated on the other side multiplies rows. Two shapes occur:
   nothing can shrink the product itself.
 
 Broadcasting is left to AQE, which decides on measured shuffle sizes.
+
+Hot keys. One e-mail or device can carry a large share of all readings (a
+bench rig, a shared device). AQE's skew-join split needs both join inputs to
+be plain shuffles, which a pre-aggregated side is not, so joins against a
+unique-key side salt hot keys themselves (:func:`join_unique`): a key holding
+more than ``1 / HOT_KEY_LIMIT`` of the left rows is spread over as many salt
+buckets as its share of the shuffle partitions, and only that key's row on the
+unique side is replicated per bucket. At most ``HOT_KEY_LIMIT`` keys can be
+hot, so the hot-key table is broadcast with a proven size bound.
 """
 
 from __future__ import annotations
@@ -23,6 +32,61 @@ from pyspark.sql import functions as F
 
 _COUNT = "__key_rows"
 _KEY = "__key"
+_SALT = "__salt"
+HOT_KEY_LIMIT = 1000
+
+
+def hot_keys(left: DataFrame, left_key: str, partitions: int | None = None) -> DataFrame:
+    """Keys too large for one task, with their salt buckets.
+
+    A key is hot when it holds more than ``1 / HOT_KEY_LIMIT`` of ``left``'s
+    rows and more than an average shuffle partition's worth. ``buckets`` is
+    its share of rows times the shuffle partition count, so each bucket holds
+    about one partition's worth. By construction there are at most
+    ``min(HOT_KEY_LIMIT, partitions)`` hot keys.
+    """
+    spark = left.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    freq = left.where(F.col(left_key).isNotNull()).groupBy(F.col(left_key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    return spark.sql(
+        f"""
+        SELECT k, CAST(greatest(2, ceil(n * {parts} / (SELECT count(*) FROM {{left}}))) AS INT) AS buckets
+        FROM {{freq}}
+        WHERE n * {HOT_KEY_LIMIT} > (SELECT count(*) FROM {{left}})
+          AND n * {parts} > (SELECT count(*) FROM {{left}})
+        """,
+        freq=freq,
+        left=left.select(left_key),
+    )
+
+
+def join_unique(left: DataFrame, left_key: str, right: DataFrame, right_key: str, how: str) -> DataFrame:
+    """Join ``left`` to ``right`` whose ``right_key`` is unique, salting hot keys.
+
+    ``how`` is ``inner``, ``left_semi`` or ``left_anti``. Left rows of a hot
+    key get a salt from their row position (``0 .. buckets-1``); the key's
+    single right row is replicated once per salt; all other keys use salt 0.
+    The join on ``(key, salt)`` returns exactly what the plain join returns.
+    Returns left columns prefixed ``__l.`` and right columns as ``__r.``.
+    """
+    hot_table = F.broadcast(hot_keys(left, left_key))
+    hot = hot_table.alias("__h")
+    lhs = left.alias("__lraw").join(hot, F.col(f"__lraw.`{left_key}`") == F.col("__h.k"), "left")
+    lhs = lhs.select(
+        *[F.col(f"__lraw.`{c}`").alias(c) for c in left.columns],
+        F.when(F.col("__h.buckets").isNull(), F.lit(0))
+        .otherwise(F.pmod(F.monotonically_increasing_id(), F.col("__h.buckets")))
+        .cast("int")
+        .alias(_SALT),
+    ).alias("__l")
+    hot_r = hot_table.alias("__h2")
+    rhs = right.alias("__rraw").join(hot_r, F.col(f"__rraw.`{right_key}`") == F.col("__h2.k"), "left")
+    salts = F.when(F.col("__h2.buckets").isNull(), F.array(F.lit(0))).otherwise(
+        F.sequence(F.lit(0), F.col("__h2.buckets") - 1)
+    )
+    rhs = rhs.select(*[F.col(f"__rraw.`{c}`").alias(c) for c in right.columns], F.explode(salts).alias(_SALT)).alias("__r")
+    cond = (F.col(f"__l.`{left_key}`") == F.col(f"__r.`{right_key}`")) & (F.col(f"__l.{_SALT}") == F.col(f"__r.{_SALT}"))
+    return lhs.join(rhs, cond, how)
 
 
 def key_counts(df: DataFrame, key: str) -> DataFrame:
@@ -50,27 +114,21 @@ def repeat_by_counts(left: DataFrame, left_key: str, counts: DataFrame) -> DataF
     Rows whose key is absent (or null) are dropped. Useful when the counts
     are computed once and reused, as by incremental loads.
     """
-    counts = counts.alias("__r")
-    lhs = left.alias("__l")
-    joined = lhs.join(counts, F.col(f"__l.`{left_key}`") == F.col(f"__r.{_KEY}"), "inner")
-    repeated = joined.withColumn(_COUNT, F.explode(F.array_repeat(F.lit(True), F.col(f"__r.{_COUNT}").cast("int"))))
+    joined = join_unique(left, left_key, counts, _KEY, "inner")
+    repeated = joined.withColumn("__rep", F.explode(F.array_repeat(F.lit(True), F.col(f"__r.{_COUNT}").cast("int"))))
     return repeated.select(*[F.col(f"__l.`{c}`").alias(c) for c in left.columns])
 
 
 def keep_matching_keys(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
     """Rows of ``left`` whose key occurs in ``right``, each once (a semi-join)."""
-    keys = right.where(right[right_key].isNotNull()).select(right[right_key].alias(_KEY)).distinct().alias("__r")
-    return left.alias("__l").join(keys, F.col(f"__l.`{left_key}`") == F.col(f"__r.{_KEY}"), "left_semi").select(
-        *[F.col(f"__l.`{c}`").alias(c) for c in left.columns]
-    )
+    keys = right.where(right[right_key].isNotNull()).select(right[right_key].alias(_KEY)).distinct()
+    return join_unique(left, left_key, keys, _KEY, "left_semi").select(*[F.col(f"__l.`{c}`").alias(c) for c in left.columns])
 
 
 def drop_matching_keys(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
     """Rows of ``left`` whose key is null or occurs nowhere in ``right`` (an anti-join)."""
-    keys = right.where(right[right_key].isNotNull()).select(right[right_key].alias(_KEY)).distinct().alias("__r")
-    return left.alias("__l").join(keys, F.col(f"__l.`{left_key}`") == F.col(f"__r.{_KEY}"), "left_anti").select(
-        *[F.col(f"__l.`{c}`").alias(c) for c in left.columns]
-    )
+    keys = right.where(right[right_key].isNotNull()).select(right[right_key].alias(_KEY)).distinct()
+    return join_unique(left, left_key, keys, _KEY, "left_anti").select(*[F.col(f"__l.`{c}`").alias(c) for c in left.columns])
 
 
 def pair_on_equal(
