@@ -22,11 +22,12 @@ unique-key side salt hot keys themselves (:func:`join_unique`): a key holding
 more than ``1 / HOT_KEY_LIMIT`` of the left rows is spread over as many salt
 buckets as its share of the shuffle partitions, and only that key's row on the
 unique side is replicated per bucket. At most ``HOT_KEY_LIMIT`` keys can be
-hot, so the hot-key table is broadcast with a proven size bound.
+hot, so the hot-key list is collected and broadcast with a proven size bound.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,28 +37,30 @@ _SALT = "__salt"
 HOT_KEY_LIMIT = 1000
 
 
-def hot_keys(left: DataFrame, left_key: str, partitions: int | None = None) -> DataFrame:
-    """Keys too large for one task, with their salt buckets.
+def hot_keys(left: DataFrame, left_key: str, partitions: int | None = None) -> list[tuple[str, int]]:
+    """Keys too large for one task, with their salt buckets, as a bounded list.
 
     A key is hot when it holds more than ``1 / HOT_KEY_LIMIT`` of ``left``'s
     rows and more than an average shuffle partition's worth. ``buckets`` is
     its share of rows times the shuffle partition count, so each bucket holds
     about one partition's worth. By construction there are at most
-    ``min(HOT_KEY_LIMIT, partitions)`` hot keys.
+    ``min(HOT_KEY_LIMIT, partitions)`` hot keys, so the list is collected to
+    the driver: one scan of the key column, counted per key (partial
+    aggregation), kept while the total and the hot keys are read from it.
     """
     spark = left.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    freq = left.where(F.col(left_key).isNotNull()).groupBy(F.col(left_key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    return spark.sql(
-        f"""
-        SELECT k, CAST(greatest(2, ceil(n * {parts} / (SELECT count(*) FROM {{left}}))) AS INT) AS buckets
-        FROM {{freq}}
-        WHERE n * {HOT_KEY_LIMIT} > (SELECT count(*) FROM {{left}})
-          AND n * {parts} > (SELECT count(*) FROM {{left}})
-        """,
-        freq=freq,
-        left=left.select(left_key),
-    )
+    freq = left.groupBy(F.col(left_key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    freq = freq.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = freq.agg(F.sum("n")).first()[0] or 0
+        limit = total / min(HOT_KEY_LIMIT, parts)
+        hot = freq.where(F.col("k").isNotNull() & (F.col("n") > F.lit(limit))).select(
+            "k", F.greatest(F.lit(2), F.ceil(F.col("n") * parts / F.lit(total))).cast("int").alias("buckets")
+        )
+        return [(r.k, r.buckets) for r in hot.collect()]
+    finally:
+        freq.unpersist()
 
 
 def join_unique(left: DataFrame, left_key: str, right: DataFrame, right_key: str, how: str) -> DataFrame:
@@ -66,12 +69,18 @@ def join_unique(left: DataFrame, left_key: str, right: DataFrame, right_key: str
     ``how`` is ``inner``, ``left_semi`` or ``left_anti``. Left rows of a hot
     key get a salt from their row position (``0 .. buckets-1``); the key's
     single right row is replicated once per salt; all other keys use salt 0.
-    The join on ``(key, salt)`` returns exactly what the plain join returns.
-    Returns left columns prefixed ``__l.`` and right columns as ``__r.``.
+    The join on ``(key, salt)`` returns exactly what the plain join returns;
+    without hot keys it is the plain join. Left columns are reachable as
+    ``__l.<name>`` and right columns as ``__r.<name>``.
     """
-    hot_table = F.broadcast(hot_keys(left, left_key))
-    hot = hot_table.alias("__h")
-    lhs = left.alias("__lraw").join(hot, F.col(f"__lraw.`{left_key}`") == F.col("__h.k"), "left")
+    hot = hot_keys(left, left_key)
+    if not hot:
+        cond = F.col(f"__l.`{left_key}`") == F.col(f"__r.`{right_key}`")
+        return left.alias("__l").join(right.alias("__r"), cond, how)
+    key_type = left.schema[left_key].dataType.simpleString()
+    hot_table = F.broadcast(left.sparkSession.createDataFrame(hot, f"k {key_type}, buckets int"))
+    hot_l = hot_table.alias("__h")
+    lhs = left.alias("__lraw").join(hot_l, F.col(f"__lraw.`{left_key}`") == F.col("__h.k"), "left")
     lhs = lhs.select(
         *[F.col(f"__lraw.`{c}`").alias(c) for c in left.columns],
         F.when(F.col("__h.buckets").isNull(), F.lit(0))

@@ -19,6 +19,8 @@ folder and returns the stage's result.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import schemas
@@ -86,15 +88,34 @@ def machinelearning_curated(steptrainer_trusted_df: DataFrame, accelerometer_tru
 
 
 class Zones:
-    """All five zone tables of one landing snapshot, built lazily and shared."""
+    """All five zone tables of one landing snapshot, each built on first use and shared.
+
+    Building a stage plans its joins (including the hot-key pass over the
+    readings), so stages a caller never touches cost nothing.
+    """
 
     def __init__(self, landing: Landing):
         self.landing = landing
-        self.customer_trusted = customer_trusted(landing.customer)
-        self.accelerometer_trusted = accelerometer_trusted(landing.accelerometer, self.customer_trusted)
-        self.customer_curated = customer_curated_from_landing(self.customer_trusted, landing.accelerometer)
-        self.steptrainer_trusted = steptrainer_trusted(landing.steptrainer, self.customer_curated)
-        self.machinelearning_curated = machinelearning_curated(self.steptrainer_trusted, self.accelerometer_trusted)
+
+    @cached_property
+    def customer_trusted(self) -> DataFrame:
+        return customer_trusted(self.landing.customer)
+
+    @cached_property
+    def accelerometer_trusted(self) -> DataFrame:
+        return accelerometer_trusted(self.landing.accelerometer, self.customer_trusted)
+
+    @cached_property
+    def customer_curated(self) -> DataFrame:
+        return customer_curated_from_landing(self.customer_trusted, self.landing.accelerometer)
+
+    @cached_property
+    def steptrainer_trusted(self) -> DataFrame:
+        return steptrainer_trusted(self.landing.steptrainer, self.customer_curated)
+
+    @cached_property
+    def machinelearning_curated(self) -> DataFrame:
+        return machinelearning_curated(self.steptrainer_trusted, self.accelerometer_trusted)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Zones":

@@ -73,7 +73,7 @@ def test_salting_spreads_a_hot_key_without_aqe(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         landing, n = _landing(spark)
-        hot = {r.k: r.buckets for r in joins.hot_keys(landing.accelerometer, "user", 8).collect()}
+        hot = dict(joins.hot_keys(landing.accelerometer, "user", 8))
         assert set(hot) == {"user0@example.com"} and hot["user0@example.com"] >= 3
         trusted = zones.Zones(landing).accelerometer_trusted
         per_task = trusted.groupBy(F.spark_partition_id().alias("p")).count().collect()
