@@ -329,3 +329,19 @@ SELECT m.sensorReadingTime, m.distanceFromObject, CAST(o.d AS INTEGER) AS offset
 FROM missed m CROSS JOIN (VALUES (-1), (1)) AS o(d)
 JOIN accel_times a ON a.t = m.sensorReadingTime + o.d
 """
+
+DEVICE_SHARING_GROUPS_SQL = """
+WITH RECURSIVE
+links AS (SELECT DISTINCT email, serialNumber FROM customer_landing
+          WHERE email IS NOT NULL AND serialNumber IS NOT NULL),
+emails AS (SELECT DISTINCT email FROM customer_landing WHERE email IS NOT NULL),
+neighbours AS (SELECT DISTINCT a.email AS e1, b.email AS e2 FROM links a JOIN links b USING (serialNumber)),
+reach(e, r) AS (
+  SELECT email, email FROM emails
+  UNION
+  SELECT reach.e, neighbours.e2 FROM reach JOIN neighbours ON reach.r = neighbours.e1)
+SELECT reach.e AS email, min(reach.r) AS group_id, count(DISTINCT reach.r) AS group_emails,
+       count(DISTINCT links.serialNumber) AS group_serials
+FROM reach LEFT JOIN links ON links.email = reach.r
+GROUP BY reach.e
+"""

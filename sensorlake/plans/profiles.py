@@ -354,10 +354,10 @@ ML_FEATURE_PROFILE_SQL = (
 
 DAILY_READING_COUNTS_SQL = """
 WITH landing AS (
-  SELECT CAST(to_timestamp(floor(timeStamp / 1000.0)) AS DATE) AS day, count(*) AS n
+  SELECT DATE '1970-01-01' + CAST(floor(timeStamp / 86400000.0) AS INTEGER) AS day, count(*) AS n
   FROM accelerometer_landing WHERE timeStamp IS NOT NULL GROUP BY 1),
 trusted AS (
-  SELECT CAST(to_timestamp(floor(a.timeStamp / 1000.0)) AS DATE) AS day, count(*) AS n
+  SELECT DATE '1970-01-01' + CAST(floor(a.timeStamp / 86400000.0) AS INTEGER) AS day, count(*) AS n
   FROM accelerometer_landing a JOIN customer_landing c ON a.user = c.email
   WHERE c.shareWithResearchAsOfDate IS NOT NULL AND a.timeStamp IS NOT NULL GROUP BY 1)
 SELECT l.day, l.n AS landing_rows, coalesce(t.n, 0) AS trusted_rows

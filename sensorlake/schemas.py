@@ -51,6 +51,17 @@ LANDING_RECORDS = T.StructType(
     ]
 )
 
+# Quarantined raw lines: the line's identity and text, and why it is bad.
+QUARANTINE = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("file_path", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 CUSTOMER_COLUMNS = CUSTOMER_LANDING.fieldNames()
 ACCELEROMETER_COLUMNS = ACCELEROMETER_LANDING.fieldNames()
 STEPTRAINER_COLUMNS = STEPTRAINER_LANDING.fieldNames()

@@ -59,3 +59,10 @@ def test_device_sharing_groups_matches_union_find(spark):
     expected = union_find_groups(pairs, [e[0] for e in emails])
     got = {r.email: (r.group_id, r.group_emails, r.group_serials) for r in audits.device_sharing_groups(spark, folder).collect()}
     assert got == expected
+
+
+def test_device_sharing_groups_matches_reference_sql(spark):
+    from tests.oracle import assert_same_rows
+
+    folder = data_dir("sf0.001")
+    assert_same_rows(audits.device_sharing_groups(spark, folder), folder, audits.DEVICE_SHARING_GROUPS_SQL)
