@@ -27,8 +27,7 @@ hot, so the hot-key list is collected and broadcast with a proven size bound.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 _COUNT = "__key_rows"
@@ -45,22 +44,21 @@ def hot_keys(left: DataFrame, left_key: str, partitions: int | None = None) -> l
     its share of rows times the shuffle partition count, so each bucket holds
     about one partition's worth. By construction there are at most
     ``min(HOT_KEY_LIMIT, partitions)`` hot keys, so the list is collected to
-    the driver: one scan of the key column, counted per key (partial
-    aggregation), kept while the total and the hot keys are read from it.
+    the driver. One job: a scan of the key column counted per key (partial
+    aggregation), then the largest counts.
     """
     spark = left.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    freq = left.groupBy(F.col(left_key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    freq = freq.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        total = freq.agg(F.sum("n")).first()[0] or 0
-        limit = total / min(HOT_KEY_LIMIT, parts)
-        hot = freq.where(F.col("k").isNotNull() & (F.col("n") > F.lit(limit))).select(
-            "k", F.greatest(F.lit(2), F.ceil(F.col("n") * parts / F.lit(total))).cast("int").alias("buckets")
-        )
-        return [(r.k, r.buckets) for r in hot.collect()]
-    finally:
-        freq.unpersist()
+    cap = min(HOT_KEY_LIMIT, parts)
+    total = Observation("key_rows")
+    freq = left.groupBy(F.col(left_key).alias("k")).agg(F.count(F.lit(1)).alias("n")).observe(
+        total, F.coalesce(F.sum("n"), F.lit(0)).alias("total")
+    )
+    # The top candidates are a per-task top-k merged on the driver; the total
+    # is observed in the same job (every per-key count passes the observer).
+    top = freq.where(F.col("k").isNotNull()).orderBy(F.col("n").desc()).limit(cap).collect()
+    rows = total.get["total"]
+    return [(r.k, max(2, -(-r.n * parts // rows))) for r in top if rows and r.n * cap > rows]
 
 
 def join_unique(left: DataFrame, left_key: str, right: DataFrame, right_key: str, how: str) -> DataFrame:
