@@ -74,7 +74,7 @@ def test_schema_evolution_append(spark, scratch_dir):
 
 def test_catalog_names_are_checked(spark, scratch_dir):
     with pytest.raises(ValueError):
-        catalog.register_landing_tables(spark, "stedi-2", scratch_dir)
+        catalog.register_landing_tables(spark, "sensor-lake", scratch_dir)
 
 
 def test_lake_end_to_end_rerun_replaces(spark, scratch_dir):
