@@ -27,6 +27,8 @@ hot, so the hot-key list is collected and broadcast with a proven size bound.
 
 from __future__ import annotations
 
+from collections import OrderedDict
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -36,7 +38,32 @@ _SALT = "__salt"
 HOT_KEY_LIMIT = 1000
 
 
+_HOT_KEY_MEMO: OrderedDict = OrderedDict()
+_HOT_KEY_MEMO_SIZE = 64
+
+
 def hot_keys(left: DataFrame, left_key: str, partitions: int | None = None) -> list[tuple[str, int]]:
+    """Hot keys of ``left`` (see :func:`find_hot_keys`), remembered per session.
+
+    The list is a statistic, not data: salting by any list returns the same
+    rows, so a list remembered from an earlier query over the same plan (the
+    same files and expressions) can only make a join slower if the data has
+    since changed, never wrong. The memo holds the last 64 lists.
+    """
+    spark = left.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    memo_key = (id(spark), left.select(left_key).semanticHash(), left_key, parts)
+    if memo_key in _HOT_KEY_MEMO:
+        _HOT_KEY_MEMO.move_to_end(memo_key)
+        return _HOT_KEY_MEMO[memo_key]
+    found = find_hot_keys(left, left_key, parts)
+    _HOT_KEY_MEMO[memo_key] = found
+    if len(_HOT_KEY_MEMO) > _HOT_KEY_MEMO_SIZE:
+        _HOT_KEY_MEMO.popitem(last=False)
+    return found
+
+
+def find_hot_keys(left: DataFrame, left_key: str, partitions: int | None = None) -> list[tuple[str, int]]:
     """Keys too large for one task, with their salt buckets, as a bounded list.
 
     A key is hot when it holds more than ``1 / HOT_KEY_LIMIT`` of ``left``'s
