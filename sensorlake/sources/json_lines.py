@@ -90,11 +90,13 @@ def _parse(lines: DataFrame, body: str) -> DataFrame:
     ).withColumn("__lkeys", F.transform("__keys", lambda k: F.lower(k)))
 
 
-def _stage_values(parsed: DataFrame, schema: T.StructType) -> DataFrame:
+def _stage_values(parsed: DataFrame, schema: T.StructType, guard: Column | None = None) -> DataFrame:
+    """Stage each declared column's value, type and text; only where ``guard`` holds."""
     vals = parsed
     for i, field in enumerate(schema.fields):
         pos = F.array_position("__lkeys", field.name.lower())
-        vals = vals.withColumn(_col_names(i)[0], F.get(F.map_values("__obj"), (pos - 1).cast("int")))
+        value = F.get(F.map_values("__obj"), (pos - 1).cast("int"))
+        vals = vals.withColumn(_col_names(i)[0], value if guard is None else F.when(guard, value))
     typed = vals
     for i, _ in enumerate(schema.fields):
         v, t, s = _col_names(i)
@@ -167,7 +169,7 @@ def line_status(records: DataFrame, body: str = "body") -> DataFrame:
     """
     out = _parse(records, body)
     for source, schema in schemas.LANDING_SCHEMAS.items():
-        staged = _stage_values(out, schema)
+        staged = _stage_values(out, schema, F.col("source") == source)
         typed = {f.name: _typed(i, f) for i, f in enumerate(schema.fields)}
         out = staged.withColumn(f"__reason_{source}", _reason(schema, body, typed)).drop(*_value_columns(schema))
     reason = F.lit("unknown_source")
