@@ -8,7 +8,7 @@ cuts the lineage, so a lost executor only recomputes the current stage.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
@@ -27,18 +27,26 @@ ZONE_ORDER = (
 QUARANTINE_TABLE = "landing_quarantine"
 
 
-def run_zone_jobs(spark: SparkSession, landing: Landing, lake_root: str, database: str) -> DataFrame:
+def run_zone_jobs(
+    spark: SparkSession, landing: Landing, lake_root: str, database: str, counts: dict[str, int] | None = None
+) -> DataFrame:
     """Run the five zone jobs, storing each as JSON under ``lake_root/<table>``.
 
     Every table is overwritten, so a rerun on the same input leaves each
     stored table with the same rows. Returns ``machinelearning_curated`` as
-    read back by name.
+    read back by name. If ``counts`` is given, it receives the rows written
+    per table, counted while writing (``observe``), with no extra scan.
     """
     root = lake_root.rstrip("/")
 
     def store(name: str, df: DataFrame) -> DataFrame:
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ZONE_SCHEMAS[name].fields])
-        return catalog.write_json_table(spark, out, database, name, f"{root}/{name}", mode="overwrite")
+        observation = Observation(f"{name}_rows")
+        out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
+        stored = catalog.write_json_table(spark, out, database, name, f"{root}/{name}", mode="overwrite")
+        if counts is not None:
+            counts[name] = observation.get["rows"]
+        return stored
 
     ct = store("customer_trusted", zones.customer_trusted(landing.customer))
     at = store("accelerometer_trusted", zones.accelerometer_trusted(landing.accelerometer, ct))

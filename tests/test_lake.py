@@ -89,6 +89,13 @@ def test_lake_end_to_end_rerun_replaces(spark, scratch_dir):
         assert spark.table(f"e2e_test.{name}").schema == schemas.ZONE_SCHEMAS[name]
 
 
+def test_write_counts_equal_stored_rows(spark, scratch_dir):
+    counts = {}
+    lake.run_zone_jobs(spark, golden.landing(spark), scratch_dir, "count_test", counts)
+    assert counts == {name: spark.table(f"count_test.{name}").count() for name in lake.ZONE_ORDER}
+    assert counts["machinelearning_curated"] == 5
+
+
 def test_raw_to_curated_on_golden_lines(spark, scratch_dir):
     ml = lake.raw_to_curated(spark, golden.records_frame(spark), scratch_dir, "raw_test")
     got = sorted(tuple(r) for r in ml.collect())
