@@ -86,12 +86,9 @@ def email_case_variants(spark: SparkSession, folder: str) -> DataFrame:
         landing.customer.where(F.col("email").isNotNull())
         .groupBy(normalized_email(F.col("email")).alias("form"))
         .agg(F.min("email").alias("matched_email"))
-        .alias("f")
-    )
-    u = unmatched.select("user", "timeStamp").alias("u")
-    return u.join(forms, normalized_email(F.col("u.user")) == F.col("f.form"), "inner").select(
-        "u.user", "u.timeStamp", "f.matched_email"
     )
+    u = unmatched.select("user", "timeStamp", normalized_email(F.col("user")).alias("form"))
+    return joins.join_unique(u, "form", forms, "form", "inner").select("__l.user", "__l.timeStamp", "__r.matched_email")
 
 
 def cross_person_time_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,10 +310,11 @@ def near_miss_time_readings(spark: SparkSession, folder: str, tolerance_ms: int
         z.steptrainer_trusted.where(F.col("sensorReadingTime").isNotNull()), "sensorReadingTime", accel_times, "t"
     )
     offsets = [d for d in range(-tolerance_ms, tolerance_ms + 1) if d != 0]
-    shifted = missed.withColumn("offset_ms", F.explode(F.array(*[F.lit(d) for d in offsets])))
-    cond = (F.col("s.sensorReadingTime") + F.col("s.offset_ms")) == F.col("a.t")
-    return shifted.alias("s").join(accel_times.alias("a"), cond, "inner").select(
-        "s.sensorReadingTime", "s.distanceFromObject", F.col("s.offset_ms").cast("int").alias("offset_ms"), "a.accel_rows"
+    shifted = missed.withColumn("offset_ms", F.explode(F.array(*[F.lit(d) for d in offsets]))).withColumn(
+        "shifted", F.col("sensorReadingTime") + F.col("offset_ms")
+    )
+    return joins.join_unique(shifted, "shifted", accel_times, "t", "inner").select(
+        "__l.sensorReadingTime", "__l.distanceFromObject", F.col("__l.offset_ms").cast("int").alias("offset_ms"), "__r.accel_rows"
     )
 
 
