@@ -162,3 +162,23 @@ def test_strict_load_counts_when_all_lines_are_good(spark):
     clean["customer"].append("   ")
     got = {r.source: r.row_count for r in ingest.strict_row_counts(golden.records_frame(spark, clean)).collect()}
     assert got == {s: len([x for x in lines if x.strip()]) for s, lines in clean.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_file_summary_matches_python_parser(spark, scale):
+    folder = data_dir(scale)
+    rows = duckdb.sql(f"SELECT source, file_path, line_no, body FROM '{folder}/landing_records.parquet'").fetchall()
+    expected = {}
+    for source, path, _, body in rows:
+        status, _ = brute_parse(schemas.LANDING_SCHEMAS[source], body)
+        kind = "good" if status == "good" else ("blank" if status == "blank" else "bad")
+        counts = expected.setdefault(path, Counter())
+        counts["line_count"] += 1
+        counts[f"{kind}_lines"] += 1
+    got = ingest.landing_file_summary(spark, folder).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        e = expected[r.file_path]
+        assert (r.line_count, r.blank_lines, r.bad_lines, r.good_lines) == (
+            e["line_count"], e["blank_lines"], e["bad_lines"], e["good_lines"]
+        )
