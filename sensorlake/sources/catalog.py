@@ -42,7 +42,7 @@ def register_json_table(spark: SparkSession, database: str, name: str, schema: T
     ensure_database(spark, database)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_check(database)}.{_check(name)} ({schemas.ddl(schema)}) "
-        f"USING json LOCATION '{location}'"
+        f"USING json LOCATION '{location}' TBLPROPERTIES ('classification' = 'json')"
     )
 
 

@@ -125,3 +125,11 @@ def test_partitioned_zone_table(spark, scratch_dir):
     again = catalog.write_json_table(spark, df, "io_test", "parts", loc, mode="append", partition_by=("sensorReadingTime",))
     assert again.count() == 2 * df.count()
     assert any(name.startswith("sensorReadingTime=") for name in os.listdir(loc))
+
+
+def test_registered_table_is_tagged_json(spark, scratch_dir):
+    for source, lines in golden.LINES.items():
+        _write_lines(scratch_dir, schemas.LANDING_TABLES[source], lines)
+    catalog.register_landing_tables(spark, "tag_test", scratch_dir)
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES tag_test.customer_landing").collect()}
+    assert props.get("classification") == "json"
