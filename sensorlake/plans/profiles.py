@@ -8,7 +8,10 @@ cost is linear in the inputs even where the product is quadratic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.columns import epoch_ms_day
@@ -137,25 +140,106 @@ def unpivot_rows(one_row: DataFrame, rows: list) -> DataFrame:
     return one_row.select(F.inline(F.array(*rows)))
 
 
-def ml_feature_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate quartiles of each ML feature (rank error about ``1/accuracy``).
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def ml_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles of each ML feature, exact, without forming the ML rows.
+
+    In the ML table a step-trainer value at time ``t`` occurs once per
+    accelerometer row at ``t`` and vice versa, so each feature is a weighted
+    multiset of the inputs' values (:func:`weighted_feature_values`). Its
+    quantiles come from :func:`weighted_quantiles`: linear in the inputs,
+    even where the time join is quadratic.
+    """
+    z = zones.Zones.from_folder(spark, folder)
+    values = weighted_feature_values(z.steptrainer_trusted, z.accelerometer_trusted)
+    found = weighted_quantiles(values, QUARTILES)
+    names = spark.createDataFrame([(f,) for f in FEATURES], "feature string")
+    per_feature = found.groupBy("feature").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(c) for p, c in zip(QUARTILES, ("q25", "q50", "q75"))]
+    )
+    return names.join(per_feature, "feature", "left").select("feature", "q25", "q50", "q75")
+
+
+def weighted_feature_values(step: DataFrame, accel: DataFrame) -> DataFrame:
+    """``(feature, v, w)``: each non-null feature value with its number of ML rows.
 
-    ``percentile_approx`` keeps a mergeable sketch per task, so the ML rows
-    stream through partial aggregation without being stored or sorted.
+    Each side's rows are joined to the other side's per-time row counts (one
+    salted join per side, all of a side's features at once), then summed per
+    feature and value with map-side partial aggregation.
     """
-    ml = zones.Zones.from_folder(spark, folder).machinelearning_curated
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    agg = ml.agg(*[F.percentile_approx(F.col(f).cast("double"), probs, accuracy).alias(f) for f in FEATURES])
-    rows = [
-        F.struct(
-            F.lit(f).alias("feature"),
-            F.col(f)[0].alias("q25"),
-            F.col(f)[1].alias("q50"),
-            F.col(f)[2].alias("q75"),
+
+    def per_time(df: DataFrame, time_col: str) -> DataFrame:
+        return df.where(F.col(time_col).isNotNull()).groupBy(F.col(time_col).alias("t")).agg(
+            F.count(F.lit(1)).alias("other")
         )
-        for f in FEATURES
-    ]
-    return unpivot_rows(agg, rows)
+
+    parts = []
+    for df, time_col, cols, other in (
+        (step, "sensorReadingTime", ("distanceFromObject",), per_time(accel, "timeStamp")),
+        (accel, "timeStamp", ("x", "y", "z"), per_time(step, "sensorReadingTime")),
+    ):
+        rows = df.where(F.col(time_col).isNotNull()).select(time_col, *cols)
+        joined = joins.join_unique(rows, time_col, other, "t", "inner")
+        entries = F.array(
+            *[F.struct(F.lit(c).alias("feature"), F.col(f"__l.{c}").cast("double").alias("v")) for c in cols]
+        )
+        parts.append(joined.select(F.inline(entries), F.col("__r.other").alias("w")))
+    out = parts[0].unionByName(parts[1])
+    return out.where(F.col("v").isNotNull()).groupBy("feature", "v").agg(F.sum("w").alias("w"))
+
+
+def weighted_quantiles(values: DataFrame, probs: tuple[float, ...]) -> DataFrame:
+    """Exact quantiles of weighted values ``(feature, v, w)``: ``(feature, p, value)``.
+
+    The value at quantile ``p`` is the smallest ``v`` whose cumulative weight
+    reaches ``ceil(p * W)`` (at least 1), ``W`` the feature's total weight.
+    Values are range-partitioned by ``(feature, v)``; one pass collects the
+    weight per partition and feature (at most partitions x features rows),
+    the driver finds the partition holding each target rank, and a second
+    pass accumulates weights (a window within one range partition) only in
+    those partitions. The result has one row per feature and probability.
+    """
+    spark = values.sparkSession
+    ranged = values.repartitionByRange("feature", "v").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pid = F.spark_partition_id()
+        sums = ranged.groupBy(pid.alias("pid"), "feature").agg(F.sum("w").alias("w")).collect()
+        targets = _rank_targets(sums, probs)
+        rows = [(p_id, feature, p, residual) for p_id, wanted in targets.items() for feature, p, residual in wanted]
+        schema = "feature string, p double, value double"
+        if not rows:
+            return spark.createDataFrame([], schema)
+        wanted = F.broadcast(spark.createDataFrame(rows, "pid int, feature string, p double, residual long"))
+        running = Window.partitionBy("pid", "feature").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+        local = ranged.withColumn("pid", pid).where(F.col("pid").isin(list(targets)))
+        cum = local.withColumn("cum", F.sum("w").over(running))
+        reached = cum.join(wanted, ["pid", "feature"]).where(F.col("cum") >= F.col("residual"))
+        found = reached.groupBy("feature", "p").agg(F.min("v").alias("value")).collect()
+        return spark.createDataFrame([tuple(r) for r in found], schema)
+    finally:
+        ranged.unpersist()
+
+
+def _rank_targets(sums, probs) -> dict[int, list[tuple[str, float, int]]]:
+    """Per partition: (feature, p, rank within the partition) of each target rank."""
+    by_feature: dict[str, list[tuple[int, int]]] = {}
+    for r in sums:
+        by_feature.setdefault(r.feature, []).append((r.pid, int(r.w)))
+    targets: dict[int, list[tuple[str, float, int]]] = {}
+    for feature, pieces in by_feature.items():
+        pieces.sort()
+        total = sum(w for _, w in pieces)
+        for p in probs:
+            rank = max(1, math.ceil(p * total))
+            before = 0
+            for pid, w in pieces:
+                if before + w >= rank:
+                    targets.setdefault(pid, []).append((feature, p, rank - before))
+                    break
+                before += w
+    return targets
 
 
 def daily_reading_counts(spark: SparkSession, folder: str) -> DataFrame:

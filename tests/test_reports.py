@@ -96,3 +96,19 @@ def test_top_users_has_at_most_ten_ranked_rows(spark):
     df = profiles.top_reading_users(spark, data_dir("sf0.001"))
     ranks = [r["rank"] for r in df.orderBy("rank").collect()]
     assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= 10
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_quantiles_are_exact(spark, scale):
+    import math
+
+    folder = data_dir(scale)
+    got = {r.feature: (r.q25, r.q50, r.q75) for r in profiles.ml_feature_quantiles(spark, folder).collect()}
+    ml = zones.machinelearning_curated_query(spark, folder)
+    for feature in profiles.FEATURES:
+        values = sorted(float(r[0]) for r in ml.select(feature).where(F.col(feature).isNotNull()).collect())
+        if not values:
+            assert got[feature] == (None, None, None)
+            continue
+        want = tuple(values[max(1, math.ceil(p * len(values))) - 1] for p in profiles.QUARTILES)
+        assert got[feature] == want, feature
