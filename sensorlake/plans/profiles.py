@@ -1,7 +1,7 @@
 """Profiles of the landing and machine-learning tables for sizing and planning.
 
 The exact-time join multiplies rows per millisecond, so everything about its
-output (row count, feature statistics, per-time fan-out) is computed from
+output (row count, feature statistics and quartiles, per-time fan-out) is computed from
 per-time aggregates of its two inputs instead of from the join product: the
 cost is linear in the inputs even where the product is quadratic.
 """
