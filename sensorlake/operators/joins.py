@@ -27,6 +27,8 @@ hot, so the hot-key list is collected and broadcast with a proven size bound.
 
 from __future__ import annotations
 
+import threading
+import uuid
 from collections import OrderedDict
 
 from pyspark.sql import DataFrame, Observation
@@ -40,6 +42,7 @@ HOT_KEY_LIMIT = 1000
 
 _HOT_KEY_MEMO: OrderedDict = OrderedDict()
 _HOT_KEY_MEMO_SIZE = 64
+_HOT_KEY_LOCK = threading.Lock()
 
 
 def hot_keys(left: DataFrame, left_key: str, partitions: int | None = None) -> list[tuple[str, int]]:
@@ -53,13 +56,15 @@ def hot_keys(left: DataFrame, left_key: str, partitions: int | None = None) -> l
     spark = left.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     memo_key = (id(spark), left.select(left_key).semanticHash(), left_key, parts)
-    if memo_key in _HOT_KEY_MEMO:
-        _HOT_KEY_MEMO.move_to_end(memo_key)
-        return _HOT_KEY_MEMO[memo_key]
+    with _HOT_KEY_LOCK:
+        if memo_key in _HOT_KEY_MEMO:
+            _HOT_KEY_MEMO.move_to_end(memo_key)
+            return _HOT_KEY_MEMO[memo_key]
     found = find_hot_keys(left, left_key, parts)
-    _HOT_KEY_MEMO[memo_key] = found
-    if len(_HOT_KEY_MEMO) > _HOT_KEY_MEMO_SIZE:
-        _HOT_KEY_MEMO.popitem(last=False)
+    with _HOT_KEY_LOCK:
+        _HOT_KEY_MEMO[memo_key] = found
+        while len(_HOT_KEY_MEMO) > _HOT_KEY_MEMO_SIZE:
+            _HOT_KEY_MEMO.popitem(last=False)
     return found
 
 
@@ -77,7 +82,7 @@ def find_hot_keys(left: DataFrame, left_key: str, partitions: int | None = None)
     spark = left.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cap = min(HOT_KEY_LIMIT, parts)
-    total = Observation("key_rows")
+    total = Observation(f"key_rows_{uuid.uuid4().hex}")
     freq = left.groupBy(F.col(left_key).alias("k")).agg(F.count(F.lit(1)).alias("n")).observe(
         total, F.coalesce(F.sum("n"), F.lit(0)).alias("total")
     )
