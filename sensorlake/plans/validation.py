@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import joins
 from sensorlake.plans import zones
+from sensorlake.plans.audits import CUSTOMER_CURRENT_VERSION_SQL, current_versions
+from sensorlake.sources.landing import Landing
 from sensorlake.plans.profiles import _fanout
 
 # (zone, check name, table) of the nine validation counts, in report order.
@@ -138,3 +140,79 @@ SELECT * FROM (VALUES ('trusted_plus_no_consent', true), ('curated_in_trusted',
                       ('curated_no_repeats', true), ('accel_users_consent', true),
                       ('ml_pair_count', true)) AS t(check_name, passed)
 """
+
+
+def withdrawn_emails(customers: DataFrame) -> DataFrame:
+    """E-mails whose current record (latest ``lastUpdateDate``, ties by whole row) has no research consent."""
+    return current_versions(customers).where(F.col("shareWithResearchAsOfDate").isNull()).select("email")
+
+
+def consent_withdrawal_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows each zone table holds only because consent is judged per record.
+
+    The zone jobs admit every consenting record, so an e-mail whose current
+    record withdraws consent keeps its older, consenting versions and their
+    data. Judged on current records instead, the customer side drops every
+    record of such an e-mail (records without an e-mail are kept as they
+    are), and all five zone tables are rebuilt from that. One row per zone
+    table: ``rows_all_versions``, ``rows_current_consent`` and their difference
+    ``rows_removed``. Counts come from key counts, as in :func:`zone_row_counts`.
+    """
+    landing = Landing.from_folder(spark, folder)
+    kept = joins.drop_matching_keys(landing.customer, "email", withdrawn_emails(landing.customer), "email")
+    before = zone_count_frames(zones.Zones(landing))
+    after = zone_count_frames(zones.Zones(Landing(kept, landing.accelerometer, landing.steptrainer)))
+    frames = {}
+    selects = []
+    for i, table in enumerate(("customer_trusted", "accelerometer_trusted", "customer_curated", "steptrainer_trusted", "machinelearning_curated")):
+        col = table if table == "customer_trusted" else "n"
+        src = "customers" if table == "customer_trusted" else table
+        frames[f"b{i}"] = before[src]
+        frames[f"a{i}"] = after[src]
+        selects.append(
+            f"SELECT '{table}' AS table_name, (SELECT {col} FROM {{b{i}}}) AS rows_all_versions, "
+            f"(SELECT {col} FROM {{a{i}}}) AS rows_current_consent"
+        )
+    both = spark.sql("\nUNION ALL\n".join(selects), **frames)
+    return both.select(
+        "table_name", "rows_all_versions", "rows_current_consent",
+        (F.col("rows_all_versions") - F.col("rows_current_consent")).alias("rows_removed"),
+    )
+
+
+def _zone_ctes(customers: str, tag: str) -> str:
+    """SQL CTEs of the five zone tables over the customer relation ``customers``."""
+    return f"""
+ct_{tag} AS (SELECT * FROM {customers} WHERE shareWithResearchAsOfDate IS NOT NULL),
+at_{tag} AS (SELECT a.* FROM accelerometer_landing a JOIN ct_{tag} c ON a.user = c.email),
+cc_{tag} AS (SELECT DISTINCT c.* FROM ct_{tag} c WHERE c.email IN (SELECT user FROM at_{tag})),
+st_{tag} AS (SELECT s.sensorReadingTime, s.distanceFromObject
+             FROM steptrainer_landing s JOIN cc_{tag} cc ON s.serialNumber = cc.serialNumber),
+ml_{tag} AS (SELECT st.sensorReadingTime FROM st_{tag} st JOIN at_{tag} acc ON st.sensorReadingTime = acc.timeStamp)"""
+
+
+def _impact_sql() -> str:
+    rows = "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {short}_all) AS rows_all_versions, "
+        f"(SELECT count(*) FROM {short}_cur) AS rows_current_consent, "
+        f"(SELECT count(*) FROM {short}_all) - (SELECT count(*) FROM {short}_cur) AS rows_removed"
+        for table, short in (
+            ("customer_trusted", "ct"),
+            ("accelerometer_trusted", "at"),
+            ("customer_curated", "cc"),
+            ("steptrainer_trusted", "st"),
+            ("machinelearning_curated", "ml"),
+        )
+    )
+    return f"""
+WITH cur AS ({CUSTOMER_CURRENT_VERSION_SQL}),
+withdrawn AS (SELECT email FROM cur WHERE shareWithResearchAsOfDate IS NULL),
+kept AS (SELECT * FROM customer_landing c WHERE c.email IS NULL OR c.email NOT IN (SELECT email FROM withdrawn)),
+{_zone_ctes("customer_landing", "all")},
+{_zone_ctes("kept", "cur")}
+{rows}
+"""
+
+
+# Reference SQL over the landing tables.
+CONSENT_WITHDRAWAL_IMPACT_SQL = _impact_sql()

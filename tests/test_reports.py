@@ -33,6 +33,7 @@ CASES = [
     (profiles.readings_per_device, profiles.READINGS_PER_DEVICE_SQL),
     (validation.zone_row_counts, validation.ZONE_ROW_COUNTS_SQL),
     (validation.zone_invariant_checks, validation.ZONE_INVARIANT_CHECKS_SQL),
+    (validation.consent_withdrawal_impact, validation.CONSENT_WITHDRAWAL_IMPACT_SQL),
 ]
 
 
