@@ -10,57 +10,43 @@ then find their place by the rank within their length.
 
 from __future__ import annotations
 
+import json
+import math
 import os
-import re
-from array import array
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sensorlake.llm.storage import read_table, stored
 
 CAPACITY = 2048
 END_ID = 0
-ROUNDS = 400
-STEP = 0.15
+#: Share of a length's pieces that a round of the linear program covers, and how near to the best a pattern must be.
+STEP, NEARLY = 0.1, 0.9
+ROUNDS = 30
 
-#: How byte-level tokenizers split a text before they merge bytes.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: How the tokenizer splits a text into words before it merges bytes.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-class WordTokenizer:
-    """The ids of a byte-level tokenizer, with each word's ids remembered.
+def fast_tokenizer(definition: str) -> tiktoken.Encoding:
+    """The byte-level tokenizer of a ``tokenizer.json`` text, in a library that encodes several times faster.
 
-    Such a tokenizer never merges over the bounds of words, so their ids can be
-    joined. A text that holds one of its special tokens is encoded as a whole.
+    Both give equal ids where, as usual, a vocabulary's ids follow the order of its merges.
     """
-
-    def __init__(self, definition: str, limit: int = 400_000):
-        self.tokenizer = Tokenizer.from_str(definition)
-        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(map(re.escape, added)) or r"(?!)")
-        self.known: dict[str, array] = {}
-        self.limit = limit
-
-    def ids(self, text: str) -> array:
-        if self.special.search(text):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids)
-        words = WORDS.findall(text)
-        new = list(set(words) - self.known.keys())
-        if new:
-            if len(self.known) > self.limit:
-                self.known.clear()
-                new = list(set(words))
-            coded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-            self.known.update((word, array("I", x.ids)) for word, x in zip(new, coded))
-        return array("I", chain.from_iterable(map(self.known.__getitem__, words)))
+    model = json.loads(definition)
+    # Such files write bytes as characters: printable ones as themselves, others from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
+    ranks = {bytes(byte[c] for c in token): n for token, n in model["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("from definition", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY) -> DataFrame:
@@ -75,16 +61,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = fast_tokenizer(definition.value)
         for batch in batches:
             rows: list[list] = [[], [], [], [], []]
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = tokenizer.ids(text.as_py())
-                ids.append(END_ID)
+                ids = np.append(tokenizer.encode_to_numpy(text.as_py(), allowed_special="all"), END_ID).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 for piece, start in enumerate((0, *range(first, len(ids), capacity))):
                     own = ids[start : start + capacity if piece else first]
-                    for column, value in zip(rows, (doc_id.as_py(), piece, start, len(own), np.array(own, "<u4").tobytes())):
+                    for column, value in zip(rows, (doc_id.as_py(), piece, start, len(own), own.tobytes())):
                         column.append(value)
             kinds = (batch.schema.types[0], pa.int32(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(rows, kinds)], ["id", "piece", "start", "length", "ids"])
@@ -97,46 +82,60 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 Pattern = tuple[int, ...]
 
 
-def _best_pattern(prices: np.ndarray, lengths: np.ndarray, capacity: int) -> Pattern:
-    """The lengths, repeats allowed, with the highest total price that fit a sequence."""
+def _best_patterns(prices: np.ndarray, lengths: np.ndarray, capacity: int) -> list[Pattern]:
+    """For every length the pattern with it that is worth most, of those nearly worth the most of all.
+
+    One knapsack table over the room in a sequence has them all; lengths may repeat.
+    """
     worth, taken = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     for room in range(int(lengths[0]), capacity + 1):
         fits = int(np.searchsorted(lengths, room, "right"))
         totals = worth[room - lengths[:fits]] + prices[:fits]
         best = int(totals.argmax())
         worth[room], taken[room] = totals[best], best
-    pattern, room = [], capacity
-    while taken[room] >= 0:
-        pattern.append(int(lengths[taken[room]]))
-        room -= pattern[-1]
-    return tuple(sorted(pattern, reverse=True))
-
-
-def fractional_patterns(histogram: dict[int, int], capacity: int = CAPACITY, rounds: int = ROUNDS) -> dict[Pattern, float]:
+    patterns = []
+    totals = prices + worth[capacity - lengths]
+    for at in np.argsort(-totals, kind="stable"):
+        if totals[at] < NEARLY * worth[capacity]:
+            break
+        pattern, room = [int(lengths[at])], capacity - int(lengths[at])
+        while taken[room] >= 0:
+            pattern.append(int(lengths[taken[room]]))
+            room -= pattern[-1]
+        patterns.append(tuple(sorted(pattern, reverse=True)))
+    return patterns
+
+
+def fractional_patterns(histogram: dict[int, int], capacity: int = CAPACITY) -> dict[Pattern, float]:
     """A nearly optimal solution of the linear program: how often to use each pattern.
 
-    Lengths that are covered less so far keep a higher price.
+    Each round adds patterns that are worth most at the present prices, until
+    the lengths in them have gained a step. What is covered less keeps a higher price.
     """
     lengths = np.array(sorted(histogram))
     wanted = np.array([histogram[n] for n in lengths], float)
+    place = {int(n): i for i, n in enumerate(lengths)}
     covered, use = np.zeros(len(lengths)), Counter()
-    for _ in range(rounds):
-        weights = np.exp(-(covered - covered.min()))
-        pattern = _best_pattern(weights / wanted, lengths, capacity)
-        found, numbers = np.unique(pattern, return_counts=True)
-        at = np.searchsorted(lengths, found)
-        # The step is as large as the length that gains most allows.
-        times = STEP * (wanted[at] / numbers).min()
-        covered[at] += times * numbers / wanted[at]
-        use[pattern] += times
+    for _ in range(ROUNDS):
+        weights = np.exp((covered.min() - covered) / STEP)
+        room = STEP * wanted
+        # A length's price is its weight for one piece; longer pieces start dearer.
+        for pattern in _best_patterns(weights * lengths, lengths, capacity):
+            own = Counter(place[n] for n in pattern)
+            times = min(room[i] / k for i, k in own.items())
+            if times > 0:
+                use[pattern] += times
+                for i, k in own.items():
+                    room[i] -= times * k
+        covered += STEP - room / wanted
     return {pattern: times / max(covered.min(), STEP) for pattern, times in use.items()}
 
 
 def packing_plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[Pattern, int]]:
     """Patterns and how many sequences follow each; together they hold every piece once.
 
-    Whole uses of the linear program's patterns come first, the fullest of them
-    before others. What rounding leaves is packed best-fit: the longest piece
+    The linear program's patterns come first, the fullest of them before others,
+    each rounded up as long as there are pieces. What this leaves is packed best-fit: the longest piece
     left, then each time the longest that still fits. Both work on numbers of
     pieces, so the effort doesn't grow with them.
     """
@@ -146,7 +145,7 @@ def packing_plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tu
     solution = fractional_patterns(left, capacity) if left else {}
     for pattern in sorted(solution, key=lambda p: (-sum(p), p)):
         own = Counter(pattern)
-        times = min(int(solution[pattern]), *(left[n] // k for n, k in own.items()))
+        times = min(math.ceil(solution[pattern]), *(left[n] // k for n, k in own.items()))
         if times:
             plan.append((pattern, times))
             left.subtract({n: k * times for n, k in own.items()})

@@ -127,7 +127,7 @@ def text_grade(model: GradeModel, text: Column) -> Column:
             own = text_features(text.as_py())
             if len(known) > 300_000:
                 known.clear()
-            for x in own - known.keys():
+            for x in own.difference(known):
                 known[x] = float(model.weights[_bucket(x)])
             scores[i] = sum(sorted(map(known.__getitem__, own)))
         tails = model.at_least(scores)

@@ -6,19 +6,20 @@ from collections import Counter, defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from sensorlake.llm.packing import WordTokenizer, pack_pieces, packed_documents, packing_plan, token_pieces
+from sensorlake.llm.packing import fast_tokenizer, pack_pieces, packed_documents, packing_plan, token_pieces
 from tests.llm.oracle import SCALE
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def test_word_tokenizer_equals_the_tokenizer():
-    plain, words = Tokenizer.from_file(FILE), WordTokenizer(open(FILE).read(), limit=50)
+def test_fast_tokenizer_gives_equal_ids():
+    plain = Tokenizer.from_file(FILE)
+    with open(FILE, encoding="utf-8") as file:
+        fast = fast_tokenizer(file.read())
     rng = random.Random(1)
-    signs = ["a", "The", "'s", "'ll", " ", "  ", "\n", "\t", "é", "Ü", "ß", "12", "٣", ".", "$$", " ", "​", "漢字", "😀", "<|endoftext|>", "é", "\r\n"]
-    for _ in range(500):
-        text = "".join(rng.choices(signs, k=rng.randint(0, 15)))
-        assert list(words.ids(text)) == plain.encode(text, add_special_tokens=False).ids, repr(text)
+    signs = ["a", "The", "'s", "'ll", " ", "  ", "\n", "\t", "é", "Ü", "ß", "12", "٣", ".", "$$", "\xa0", "\u200b", "漢字", "😀", "<|endoftext|>", "e\u0301", "\r\n"]
+    for text in ["".join(rng.choices(signs, k=rng.randint(0, 15))) for _ in range(500)] + ["keit" * 20_000]:
+        assert list(fast.encode_to_numpy(text, allowed_special="all")) == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_plan_holds_every_piece_in_few_sequences():
