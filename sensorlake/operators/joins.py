@@ -19,25 +19,25 @@ Hot keys. One e-mail or device can carry a large share of all readings (a
 bench rig, a shared device). AQE's skew-join split needs both join inputs to
 be plain shuffles, which a pre-aggregated side is not, so joins against a
 unique-key side salt hot keys themselves (:func:`join_unique`): a key holding
-more than ``1 / HOT_KEY_LIMIT`` of the left rows is spread over as many salt
-buckets as its share of the shuffle partitions, and only that key's row on the
-unique side is replicated per bucket. At most ``HOT_KEY_LIMIT`` keys can be
-hot, so the hot-key list is collected and broadcast with a proven size bound.
+more rows than an average shuffle partition is spread over as many salt buckets
+as its share of the partitions, and only that key's row on the unique side is
+replicated per bucket. Fewer keys than partitions can be hot, so the hot-key
+list is collected and broadcast with a proven size bound.
 """
 
 from __future__ import annotations
 
 import threading
-import uuid
 from collections import OrderedDict
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _COUNT = "__key_rows"
 _KEY = "__key"
 _SALT = "__salt"
-HOT_KEY_LIMIT = 1000
+# Most distinct keys that the frequent-items sketch can follow.
+MOST_TRACKED = 1_000_000
 
 
 _HOT_KEY_MEMO: OrderedDict = OrderedDict()
@@ -71,33 +71,28 @@ def hot_keys(left: DataFrame, left_key: str, partitions: int | None = None) -> l
 def find_hot_keys(left: DataFrame, left_key: str, partitions: int | None = None) -> list[tuple[str, int]]:
     """Keys too large for one task, with their salt buckets, as a bounded list.
 
-    A key is hot when it holds more than ``1 / HOT_KEY_LIMIT`` of ``left``'s
-    rows and more than an average shuffle partition's worth. ``buckets`` is
-    its share of rows times the shuffle partition count, so each bucket holds
-    about one partition's worth. By construction there are at most
-    ``min(HOT_KEY_LIMIT, partitions)`` hot keys, so the list is collected to
-    the driver. One job: a scan of the key column counted per key (partial
-    aggregation), then the largest counts.
+    A key is hot when it holds more rows than an average shuffle partition;
+    ``buckets`` is its share of rows times the number of partitions, so each
+    bucket holds about one partition's worth. Fewer keys than partitions can be
+    hot, which bounds the list. The counts are a frequent-items sketch built in
+    one scan of the key column, without a shuffle by key. An estimate that is
+    off costs speed, never rows.
     """
     spark = left.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cap = min(HOT_KEY_LIMIT, parts)
-    total = Observation(f"key_rows_{uuid.uuid4().hex}")
-    freq = left.groupBy(F.col(left_key).alias("k")).agg(F.count(F.lit(1)).alias("n")).observe(
-        total, F.coalesce(F.sum("n"), F.lit(0)).alias("total")
-    )
-    # The top candidates are a per-task top-k merged on the driver; the total
-    # is observed in the same job (every per-key count passes the observer).
-    top = freq.where(F.col("k").isNotNull()).orderBy(F.col("n").desc()).limit(cap).collect()
-    rows = total.get["total"]
-    return [(r.k, max(2, -(-r.n * parts // rows))) for r in top if rows and r.n * cap > rows]
+    tracked = min(MOST_TRACKED, max(10_000, 8 * parts))
+    key = F.col(left_key)
+    top = F.expr(f"approx_top_k(`{left_key}`, {min(parts, tracked)}, {tracked})").alias("top")
+    found = left.where(key.isNotNull()).agg(F.count(F.lit(1)).alias("total"), top).first()
+    return [(r["item"], max(2, -(-r["count"] * parts // found.total))) for r in found.top or [] if r["count"] * parts > found.total]
 
 
 def join_unique(left: DataFrame, left_key: str, right: DataFrame, right_key: str, how: str) -> DataFrame:
     """Join ``left`` to ``right`` whose ``right_key`` is unique, salting hot keys.
 
     ``how`` is ``inner``, ``left_semi`` or ``left_anti``. Left rows of a hot
-    key get a salt from their row position (``0 .. buckets-1``); the key's
+    key get a salt from their contents (``0 .. buckets-1``), which a repeated task
+    computes alike; the key's
     single right row is replicated once per salt; all other keys use salt 0.
     The join on ``(key, salt)`` returns exactly what the plain join returns;
     without hot keys it is the plain join. Left columns are reachable as
@@ -114,7 +109,7 @@ def join_unique(left: DataFrame, left_key: str, right: DataFrame, right_key: str
     lhs = lhs.select(
         *[F.col(f"__lraw.`{c}`").alias(c) for c in left.columns],
         F.when(F.col("__h.buckets").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.monotonically_increasing_id(), F.col("__h.buckets")))
+        .otherwise(F.pmod(F.xxhash64(*[F.col(f"__lraw.`{c}`") for c in left.columns]), F.col("__h.buckets")))
         .cast("int")
         .alias(_SALT),
     ).alias("__l")

@@ -22,9 +22,12 @@ LABEL = "distanceFromObject"
 
 
 def split_rows(ml: DataFrame, held_out_percent: int = 20) -> tuple[DataFrame, DataFrame]:
-    """Complete rows (label and features non-null), split by a hash of each row."""
+    """Complete rows (label and features non-null), split by a hash of the reading time.
+
+    All rows of one reading fall on one side, so held-out rows are new to the model.
+    """
     complete = ml.where(F.col(LABEL).isNotNull()).dropna(subset=list(FEATURES))
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in ml.columns]), F.lit(100))
+    bucket = F.pmod(F.xxhash64("sensorReadingTime"), F.lit(100))
     tagged = complete.withColumn("__bucket", bucket)
     train = tagged.where(F.col("__bucket") >= held_out_percent).drop("__bucket")
     test = tagged.where(F.col("__bucket") < held_out_percent).drop("__bucket")

@@ -141,8 +141,11 @@ def write_json_table(
             spark.catalog.refreshTable(full)
             return spark.table(full)
     target = spark.table(full).schema
+    # Names are matched as the catalog matches them, whatever their case.
+    given = {c.lower(): c for c in df.columns}
     aligned = df.select(*[
-        (df[f.name] if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in target.fields
+        (df[given[f.name.lower()]] if f.name.lower() in given else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in target.fields
     ])
     aligned.write.mode("append").partitionBy(*partition_by).json(table_location(spark, database, name))
     if partition_by:

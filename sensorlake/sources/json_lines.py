@@ -34,8 +34,8 @@ STATUS = "_status"
 REASON = "reason"
 
 # Text accepted for integer columns, and for float columns.
-INTEGER_TEXT = r"^-?[0-9]+$"
-NUMERIC_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+NUMERIC_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # A JSON object spans the whole line: it starts with '{' and ends with '}'.
 OBJECT_SPAN = r"^\s*[{][\s\S]*[}]\s*$"
 
@@ -84,10 +84,13 @@ def _stage(lines: DataFrame, body: str, schema: T.StructType | None = None) -> D
 
 
 def _parse(lines: DataFrame, body: str) -> DataFrame:
-    obj = lines.withColumn("__obj", F.expr(f"try_variant_get(try_parse_json(`{body}`), '$', 'map<string,variant>')"))
-    return obj.withColumn(
-        "__keys", F.coalesce(F.map_keys("__obj"), F.expr(f"json_object_keys(`{body}`)"))
-    ).withColumn("__lkeys", F.transform("__keys", lambda k: F.lower(k)))
+    # Both parsers stop at the end of the first value. As the first of two
+    # elements of an array, a line with anything after its object is invalid.
+    alone = F.expr(f"json_array_length(concat('[', `{body}`, ',0]')) = 2")
+    parsed = F.expr(f"try_variant_get(try_parse_json(`{body}`), '$', 'map<string,variant>')")
+    obj = lines.withColumn("__alone", alone).withColumn("__obj", F.when(F.col("__alone"), parsed))
+    keys = F.when(F.col("__alone"), F.coalesce(F.map_keys("__obj"), F.expr(f"json_object_keys(`{body}`)")))
+    return obj.withColumn("__keys", keys).drop("__alone").withColumn("__lkeys", F.transform("__keys", lambda k: F.lower(k)))
 
 
 def _stage_values(parsed: DataFrame, schema: T.StructType, guard: Column | None = None) -> DataFrame:

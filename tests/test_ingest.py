@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from sensorlake import schemas
 from sensorlake.plans import ingest
+from sensorlake.sources import json_lines
 from tests import golden
 from tests.oracle import data_dir
 
@@ -182,3 +183,21 @@ def test_file_summary_matches_python_parser(spark, scale):
         assert (r.line_count, r.blank_lines, r.bad_lines, r.good_lines) == (
             e["line_count"], e["blank_lines"], e["bad_lines"], e["good_lines"]
         )
+
+
+@pytest.mark.parametrize(
+    ("body", "reason"),
+    [
+        ('{"user":"a","timeStamp":1} {"user":"b","timeStamp":2}', "not_json"),
+        ('{"user":"a","timeStamp":1},{"user":"b","timeStamp":2}', "not_json"),
+        ('{"user":"a","timeStamp":1}}', "not_json"),
+        ('{"user":"a","timeStamp":1,"USER":"b"} junk', "not_json"),
+        ('{"user":"a","timeStamp":1,"USER":"b"}', "duplicate_key"),
+        ('{"user":"a","timeStamp":"12\\n"}', "wrong_type"),
+        ('{"user":"a","timeStamp":"12"}', None),
+    ],
+)
+def test_a_line_is_one_object(spark, body, reason):
+    # Damaged lines made up for the test.
+    lines = spark.createDataFrame([(body,)], "body string")
+    assert json_lines.classify_lines(lines, schemas.ACCELEROMETER_LANDING).first().reason == reason

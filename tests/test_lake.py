@@ -104,17 +104,18 @@ def test_raw_to_curated_on_golden_lines(spark, scratch_dir):
     assert spark.table("raw_test.customer_landing").count() == 8
 
 
-def test_sql_over_views_runs_the_time_join(spark):
+def test_sql_over_views_counts_readings_per_time(spark):
     z = zones.Zones(golden.landing(spark))
-    ml = catalog.sql_over_views(
+    counted = catalog.sql_over_views(
         spark,
-        """SELECT st.*, acc.x, acc.y, acc.z FROM steptrainer_trusted st
-           JOIN accelerometer_trusted acc ON st.sensorReadingTime = acc.timestamp""",
-        steptrainer_trusted=z.steptrainer_trusted,
-        accelerometer_trusted=z.accelerometer_trusted,
+        """WITH phone AS (SELECT timeStamp AS at, count(*) AS n FROM phone_readings GROUP BY timeStamp),
+                device AS (SELECT sensorReadingTime AS at, count(*) AS n FROM device_readings GROUP BY sensorReadingTime)
+           SELECT at, phone.n * device.n AS pairs FROM phone JOIN device USING (at)""",
+        device_readings=z.steptrainer_trusted,
+        phone_readings=z.accelerometer_trusted,
     )
-    assert ml.exceptAll(z.machinelearning_curated).count() == 0
-    assert z.machinelearning_curated.exceptAll(ml).count() == 0
+    want = z.machinelearning_curated.groupBy("sensorReadingTime").count()
+    assert sorted(map(tuple, counted.collect())) == sorted(map(tuple, want.collect()))
 
 
 def test_partitioned_zone_table(spark, scratch_dir):

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake.operators import joins
 from sensorlake.plans import zones
 from sensorlake.sources.landing import Landing
 
@@ -81,3 +82,9 @@ def test_salting_spreads_a_hot_key_without_aqe(spark):
         assert max(r["count"] for r in per_task) < n / 4
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", old)
+
+
+def test_every_key_above_a_partition_is_hot(spark):
+    # Key -1 holds 3.6 of 4,000 partitions' worth of rows, far below a thousandth of all.
+    rows = spark.range(400_000).select(F.when(F.col("id") < 360, -1).otherwise(F.col("id")).alias("k"))
+    assert joins.find_hot_keys(rows, "k", 4000) == [(-1, 4)]

@@ -4,8 +4,10 @@ import os
 import time
 
 import pytest
+from pyspark.sql import types as T
 
 from sensorlake.plans import zones
+from sensorlake.streaming import sinks
 from sensorlake.streaming.incremental import AccelerometerTrustedLoad, CustomerTrustedLoad, Paths
 from sensorlake.streaming.lake_refresh import LakeRefresh
 from sensorlake.streaming.monitoring import LandingLineCounts, line_counts
@@ -119,3 +121,15 @@ def test_lake_refresh_admits_readings_of_a_late_customer(spark, scratch_dir):
     ml = job().run()
     assert same(ml, zones.Zones(golden.landing(spark)).machinelearning_curated)
     assert job().run().count() == 5
+
+
+def test_replacing_a_table_leaves_no_earlier_batch(spark, scratch_dir):
+    schema = "id long"
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for batch in (0, 1):
+            sinks.replace_table(spark.createDataFrame([(batch,)], schema), f"{scratch_dir}/t", batch)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    assert [r.id for r in sinks.read_table(spark, f"{scratch_dir}/t", T.StructType().add("id", "long")).collect()] == [1]
