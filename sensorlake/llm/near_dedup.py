@@ -72,7 +72,7 @@ def set_registers(sets: list[np.ndarray], registers: int) -> np.ndarray:
         limit[active] = least[active].max(1)
         going = at < limit[owner]
         seed, at, owner = seed[going], at[going], owner[going]
-    steps = np.floor(np.log(LARGEST_VALUE / np.maximum(least, 1e-26)) / math.log(BASE))
+    steps = np.floor(np.log(LARGEST_VALUE / np.clip(least, 1e-26, LARGEST_VALUE)) / math.log(BASE))
     return np.clip(steps, 0, 65_535).astype("<u2")
 
 
