@@ -7,6 +7,8 @@ cuts the lineage, so a lost executor only recomputes the current stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +19,32 @@ from sensorlake.session import scratch_path
 from sensorlake.sources import catalog, json_lines
 from sensorlake.sources.landing import Landing, landing_records
 
-ZONE_ORDER = (
-    "customer_trusted",
-    "accelerometer_trusted",
-    "customer_curated",
-    "steptrainer_trusted",
-    "machinelearning_curated",
-)
 QUARANTINE_TABLE = "landing_quarantine"
 
+#: Each zone table, made from the tables that the function given finds by name.
+ZONE_JOBS: dict[str, Callable[[Callable[[str], DataFrame]], DataFrame]] = {
+    "customer_trusted": lambda table: zones.customer_trusted(table("customer_landing")),
+    "accelerometer_trusted": lambda table: zones.accelerometer_trusted(table("accelerometer_landing"), table("customer_trusted")),
+    "customer_curated": lambda table: zones.customer_curated(table("customer_trusted"), table("accelerometer_trusted")),
+    "steptrainer_trusted": lambda table: zones.steptrainer_trusted(table("steptrainer_landing"), table("customer_curated")),
+    "machinelearning_curated": lambda table: zones.machinelearning_curated(table("steptrainer_trusted"), table("accelerometer_trusted")),
+}
+ZONE_ORDER = tuple(ZONE_JOBS)
+
+
+def _store_zone(spark: SparkSession, name: str, rows: DataFrame, lake_root: str, database: str) -> DataFrame:
+    rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ZONE_SCHEMAS[name].fields])
+    return catalog.write_json_table(spark, rows, database, name, f"{lake_root.rstrip('/')}/{name}", mode="overwrite")
+
+
+def run_zone_job(spark: SparkSession, name: str, lake_root: str, database: str) -> DataFrame:
+    """Rebuild the one zone table ``name`` from the stored tables that it depends on.
+
+    Those are read by name from ``database``; no other table changes.
+    """
+    rows = ZONE_JOBS[name](lambda table: spark.table(f"{database}.{table}"))
+    return _store_zone(spark, name, rows, lake_root, database)
+
 
 def run_zone_jobs(
     spark: SparkSession, landing: Landing, lake_root: str, database: str, counts: dict[str, int] | None = None
@@ -37,22 +56,14 @@ def run_zone_jobs(
     read back by name. If ``counts`` is given, it receives the rows written
     per table, counted while writing (``observe``), with no extra scan.
     """
-    root = lake_root.rstrip("/")
-
-    def store(name: str, df: DataFrame) -> DataFrame:
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ZONE_SCHEMAS[name].fields])
+    tables = {table: getattr(landing, source) for source, table in schemas.LANDING_TABLES.items()}
+    for name, job in ZONE_JOBS.items():
         observation = Observation(f"{name}_rows")
-        out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
-        stored = catalog.write_json_table(spark, out, database, name, f"{root}/{name}", mode="overwrite")
+        rows = job(tables.__getitem__).observe(observation, F.count(F.lit(1)).alias("rows"))
+        tables[name] = _store_zone(spark, name, rows, lake_root, database)
         if counts is not None:
             counts[name] = observation.get["rows"]
-        return stored
-
-    ct = store("customer_trusted", zones.customer_trusted(landing.customer))
-    at = store("accelerometer_trusted", zones.accelerometer_trusted(landing.accelerometer, ct))
-    cc = store("customer_curated", zones.customer_curated(ct, at))
-    st = store("steptrainer_trusted", zones.steptrainer_trusted(landing.steptrainer, cc))
-    return store("machinelearning_curated", zones.machinelearning_curated(st, at))
+    return tables["machinelearning_curated"]
 
 
 def lake_end_to_end(spark: SparkSession, folder: str, lake_root: str | None = None, database: str = "sensorlake") -> DataFrame:
@@ -108,6 +119,53 @@ def raw_to_curated_end_to_end(
     return raw_to_curated(spark, landing_records(spark, folder), root, database)
 
 
+def add_delivery(spark: SparkSession, records: DataFrame, delivery: str, lake_root: str, database: str) -> None:
+    """Append the raw lines of one delivery to the stored landing tables, bad ones to the quarantine.
+
+    Every delivery has a partition of its own, so adding it again replaces
+    its earlier rows. The landing tables must come from :func:`store_delivery`.
+    """
+    root = lake_root.rstrip("/")
+    classified = {source: json_lines.classify_source(records, source) for source in schemas.LANDING_SCHEMAS}
+    written = {schemas.LANDING_TABLES[s]: json_lines.good_rows(rows, schemas.LANDING_SCHEMAS[s], keep=()) for s, rows in classified.items()}
+    written[QUARANTINE_TABLE] = json_lines.bad_lines(json_lines.classify_all(records))
+    for table, rows in written.items():
+        store_delivery(spark, rows, delivery, database, table, f"{root}/{table}")
+
+
+def store_delivery(
+    spark: SparkSession, rows: DataFrame, delivery: str, database: str, table: str, location: str, mode: str = "replace_partitions"
+) -> DataFrame:
+    """Store ``rows`` as the partition ``delivery`` of a table, in place of what it held.
+
+    With ``mode`` ``overwrite`` they replace the whole table.
+    """
+    rows = rows.withColumn("delivery", F.lit(delivery))
+    return catalog.write_json_table(spark, rows, database, table, location, mode=mode, partition_by=("delivery",))
+
+
+def late_delivery_backfill(
+    spark: SparkSession, folder: str, lake_root: str | None = None, database: str = "sensorlake_backfill"
+) -> DataFrame:
+    """A lake of the landing tables, brought up to date with a late delivery of raw lines.
+
+    ``session_records`` in ``folder`` is the delivery. Each zone job runs on
+    its own afterwards. Returns ``machinelearning_curated`` as stored.
+    """
+    root = (lake_root or scratch_path(spark, "lake")).rstrip("/")
+    landing = Landing.from_folder(spark, folder)
+    for source, table in schemas.LANDING_TABLES.items():
+        store_delivery(spark, getattr(landing, source), "first", database, table, f"{root}/{table}", mode="overwrite")
+    none = spark.createDataFrame([], schemas.QUARANTINE)
+    store_delivery(spark, none, "first", database, QUARANTINE_TABLE, f"{root}/{QUARANTINE_TABLE}", mode="overwrite")
+    for name in ZONE_ORDER:
+        run_zone_job(spark, name, root, database)
+    add_delivery(spark, landing_records(spark, folder, "session_records"), "late", root, database)
+    for name in ZONE_ORDER:
+        run_zone_job(spark, name, root, database)
+    return spark.table(f"{database}.machinelearning_curated")
+
+
 def zone_json_write_readback(
     spark: SparkSession, folder: str, lake_root: str | None = None, database: str = "sensorlake_io"
 ) -> DataFrame:

@@ -107,15 +107,16 @@ def write_json_table(
 ) -> DataFrame:
     """Store ``df`` as JSON Lines at ``location`` and register or update ``database.name``.
 
-    ``mode`` is ``overwrite`` (replace the table's rows) or ``append``. On
+    ``mode`` is ``overwrite`` (replace the table's rows), ``append``, or
+    ``replace_partitions`` (replace those partitions that ``df`` has rows for). On
     append, columns of ``df`` the table lacks are first added to the catalog
     entry, so the table gains them and earlier rows read them as null.
     ``partition_by`` names columns to lay the files out by (``col=value``
     folders), which readers filtering on them prune. Returns the table as read
     back by name with its registered schema.
     """
-    if mode not in ("overwrite", "append"):
-        raise ValueError(f"mode must be overwrite or append, not {mode!r}")
+    if mode not in ("overwrite", "append", "replace_partitions"):
+        raise ValueError(f"mode must be overwrite, append or replace_partitions, not {mode!r}")
     ensure_database(spark, database)
     full = f"{_check(database)}.{_check(name)}"
     if spark.catalog.tableExists(f"{database}.{name}"):
@@ -147,7 +148,10 @@ def write_json_table(
         (df[given[f.name.lower()]] if f.name.lower() in given else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in target.fields
     ])
-    aligned.write.mode("append").partitionBy(*partition_by).json(table_location(spark, database, name))
+    writer = aligned.write.mode("append")
+    if mode == "replace_partitions":
+        writer = aligned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).json(table_location(spark, database, name))
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {full}")
     spark.catalog.refreshTable(full)

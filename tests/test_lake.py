@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.plans import lake, zones
-from sensorlake.sources import catalog
+from sensorlake.plans import ingest, lake, zones
+from sensorlake.sources import catalog, landing
+from sensorlake.sources.landing import landing_records
 from tests import golden
 from tests.oracle import assert_same_rows, data_dir
 
@@ -134,3 +135,36 @@ def test_registered_table_is_tagged_json(spark, scratch_dir):
     catalog.register_landing_tables(spark, "tag_test", scratch_dir)
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES tag_test.customer_landing").collect()}
     assert props.get("classification") == "json"
+
+
+def test_one_zone_job_replaces_only_its_table(spark, scratch_dir):
+    lake.raw_to_curated(spark, golden.records_frame(spark), scratch_dir, "single_test")
+    before = {name: spark.table(f"single_test.{name}").count() for name in lake.ZONE_ORDER}
+    spark.createDataFrame([], schemas.CUSTOMER_LANDING).write.mode("overwrite").json(os.path.join(scratch_dir, "customer_landing"))
+    spark.catalog.refreshTable("single_test.customer_landing")
+    assert lake.run_zone_job(spark, "customer_trusted", scratch_dir, "single_test").count() == 0
+    assert {name: spark.table(f"single_test.{name}").count() for name in lake.ZONE_ORDER} == before | {"customer_trusted": 0}
+
+
+def test_a_delivery_replaces_only_itself(spark, scratch_dir):
+    rows = golden.landing(spark).steptrainer
+    put = lambda n, delivery, place, **how: lake.store_delivery(
+        spark, rows.limit(n), delivery, "delivery_test", "steps", os.path.join(scratch_dir, place), **how
+    ).count()
+    assert [put(3, "one", "a", mode="overwrite"), put(2, "two", "a"), put(1, "one", "a")] == [3, 5, 3]
+    assert put(0, "one", "b", mode="overwrite") == 0 and put(2, "two", "b") == 2
+
+
+def test_late_delivery_counts_once(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    got = lake.late_delivery_backfill(spark, folder, scratch_dir, "late_test")
+    records = landing_records(spark, folder, "session_records")
+    stored = landing.Landing.from_folder(spark, folder)
+    added = [getattr(stored, s).union(ingest.ingest_source(records, s).drop("file_path", "line_no")) for s in schemas.LANDING_SCHEMAS]
+    want = zones.Zones(landing.Landing(*added)).machinelearning_curated
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert got.count() > zones.Zones(stored).machinelearning_curated.count()
+    tables = [*schemas.LANDING_TABLES.values(), lake.QUARANTINE_TABLE]
+    before = {name: spark.table(f"late_test.{name}").count() for name in tables}
+    lake.add_delivery(spark, records, "late", scratch_dir, "late_test")
+    assert {name: spark.table(f"late_test.{name}").count() for name in tables} == before
