@@ -7,10 +7,10 @@ with its registered schema, never by inference: all-null columns and 32-bit
 floats survive the round trip.
 
 Landing tables are registered over their raw folders with the declared
-schemas. Spark's JSON reader matches keys case-sensitively, so landing
-tables are read through :func:`read_landing_table`, which takes the schema
-and location from the catalog and parses lines with the case-insensitive
-parser of :mod:`sensorlake.sources.json_lines`.
+schemas. Spark's JSON reader matches keys case-sensitively and reads damaged
+values as null, so ``<table>`` is a view that parses the lines of the external
+table ``<table>_files`` by the rules of :mod:`sensorlake.sources.json_lines`:
+any query by name matches keys in any case and fails at a malformed record.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from sensorlake import schemas
 from sensorlake.sources import json_lines
+from sensorlake.sources.files import bare_path
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -49,10 +50,25 @@ def register_json_table(spark: SparkSession, database: str, name: str, schema: T
 def register_landing_tables(spark: SparkSession, database: str, lake_root: str) -> DataFrame:
     """Register the three landing tables over ``lake_root/<table>``; report their columns.
 
-    Idempotent: a second run changes no definition and touches no file.
+    Idempotent: a second run changes no definition and touches no file. A
+    table already registered over another folder is an error.
     """
+    ensure_database(spark, database)
     for source, table in schemas.LANDING_TABLES.items():
-        register_json_table(spark, database, table, schemas.LANDING_SCHEMAS[source], f"{lake_root.rstrip('/')}/{table}")
+        schema, lines = schemas.LANDING_SCHEMAS[source], f"{_check(database)}.{table}_files"
+        location = f"{lake_root.rstrip('/')}/{table}"
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {lines} (value STRING) USING text "
+            f"OPTIONS (lineSep '\\n', recursiveFileLookup 'true') LOCATION '{location}'"
+        )
+        registered = table_location(spark, database, f"{table}_files")
+        if bare_path(registered) != bare_path(location):
+            raise ValueError(f"{database}.{table} is registered over {registered}, not {location}")
+        columns = ", ".join(f"`{name}`" for name in schema.fieldNames())
+        spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {database}.{table} ({columns}) "
+            f"TBLPROPERTIES ('classification' = 'json') AS {json_lines.strict_select(schema, lines)}"
+        )
     return catalog_columns(spark, database, list(schemas.LANDING_TABLES.values()))
 
 
@@ -73,18 +89,6 @@ def table_location(spark: SparkSession, database: str, name: str) -> str:
     return loc[0]
 
 
-def read_landing_table(spark: SparkSession, database: str, name: str) -> DataFrame:
-    """Rows of a registered landing table, keys matched regardless of case.
-
-    Lines that the declared schema cannot read are left out here; the
-    quarantine of the ingest job lists them.
-    """
-    schema = spark.table(f"{_check(database)}.{_check(name)}").schema
-    lines = spark.read.text(table_location(spark, database, name)).withColumnRenamed("value", "body")
-    classified = json_lines.classify_lines(lines, schema)
-    return classified.where(F.col(json_lines.STATUS) == "good").select(*schema.fieldNames())
-
-
 def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
     """Run ``sql`` with each frame visible as a temporary view of its keyword name.
 

@@ -19,7 +19,8 @@ from sensorlake import schemas
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
-def _bare(path: str) -> str:
+def bare_path(path: str) -> str:
+    """``path`` without its file system's name and trailing slashes."""
     return re.sub(_SCHEME, "", path).rstrip("/")
 
 
@@ -31,7 +32,7 @@ def lines_of_files(files: DataFrame, landing_dir: str) -> DataFrame:
     (the file's modification time) and ``body``. One trailing newline ends
     the last line rather than starting an empty one.
     """
-    root = _bare(landing_dir)
+    root = bare_path(landing_dir)
     full = F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, "")
     relative = F.when(full.startswith(root + "/"), full.substr(F.lit(len(root) + 2), F.length(full))).otherwise(full)
     sources = "|".join(schemas.LANDING_SCHEMAS)

@@ -20,11 +20,14 @@ number's decimal text.
 The line is parsed once into a ``VARIANT`` (``try_parse_json``); key lists
 come from ``json_object_keys``, which also sees exact duplicate keys that the
 variant parser rejects.
+
+The rules are SQL expressions, so that the same text serves DataFrames and
+the catalog's landing views.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,74 +42,75 @@ NUMERIC_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # A JSON object spans the whole line: it starts with '{' and ends with '}'.
 OBJECT_SPAN = r"^\s*[{][\s\S]*[}]\s*$"
 
-_NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
+# Columns to add together, by name: SQL expressions over the columns before them.
+Step = dict[str, str]
 
 
 def _col_names(i: int) -> tuple[str, str, str]:
     return f"__v{i}", f"__t{i}", f"__s{i}"
 
 
-def _typed(i: int, field: T.StructField) -> tuple[Column, Column]:
-    """(value, ok) of one declared column from its staged variant, type and text."""
-    v, t, s = (F.col(c) for c in _col_names(i))
-    absent = v.isNull() | (t == "VOID")
-    dtype = field.dataType
-    if isinstance(dtype, T.StringType):
-        is_text = t == "STRING"
-        return F.when(is_text, s), absent | is_text
-    if isinstance(dtype, (T.LongType, T.IntegerType)):
-        target = "bigint" if isinstance(dtype, T.LongType) else "int"
-        from_text = F.when(s.rlike(INTEGER_TEXT), F.expr(f"try_cast({_col_names(i)[2]} AS {target})"))
-        from_number = F.expr(f"try_cast(try_variant_get({_col_names(i)[0]}, '$', 'bigint') AS {target})")
-        value = F.when(t == "BIGINT", from_number).when(t == "STRING", from_text)
-        return value, absent | (t.isin("BIGINT", "STRING") & value.isNotNull())
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        target = "float" if isinstance(dtype, T.FloatType) else "double"
-        numeric = t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
-        from_text = F.when(s.rlike(NUMERIC_TEXT), F.expr(f"try_cast({_col_names(i)[2]} AS {target})"))
-        value = F.when(numeric | (t == "STRING"), from_text)
-        return value, absent | ((numeric | (t == "STRING")) & value.isNotNull())
-    raise TypeError(f"unsupported landing column type {dtype}")
-
-
-def _stage(lines: DataFrame, body: str, schema: T.StructType | None = None) -> DataFrame:
-    """Parse each line once and stage what the classification needs.
+def _typed(i: int, field: T.StructField, null_texts: tuple[str, ...] = ()) -> tuple[str, str]:
+    """SQL of (value, whether it is valid) of one declared column from its staged variant, type and text.
 
-    ``__obj`` is the line as ``map<string, variant>`` (null unless it is a
-    JSON object without exact duplicate keys); ``__keys`` its keys, or, when
-    the variant parser rejected the line, the keys ``json_object_keys`` finds
-    (which include exact duplicates); ``__lkeys`` the lower-cased keys. For
-    each declared column ``i`` of ``schema``: ``__v{i}`` its value (key
-    matched ignoring case), ``__t{i}`` the value's type and ``__s{i}`` its text.
-    Staged in separate projections, so each is computed once per line.
+    Texts in ``null_texts`` stand for null in columns that are not strings.
     """
-    return _stage_values(_parse(lines, body), schema) if schema is not None else _parse(lines, body)
-
+    v, t, s = _col_names(i)
+    absent = f"({v} IS NULL OR {t} = 'VOID')"
+    target = field.dataType.simpleString()
+    if isinstance(field.dataType, T.StringType):
+        return f"CASE WHEN {t} = 'STRING' THEN {s} END", f"({absent} OR {t} = 'STRING')"
+    if isinstance(field.dataType, (T.LongType, T.IntegerType)):
+        value = (
+            f"CASE WHEN {t} = 'BIGINT' THEN try_cast(try_variant_get({v}, '$', 'bigint') AS {target}) "
+            f"WHEN {t} = 'STRING' AND {s} RLIKE r'{INTEGER_TEXT}' THEN try_cast({s} AS {target}) END"
+        )
+    elif isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        value = (
+            f"CASE WHEN ({t} IN ('BIGINT', 'DOUBLE', 'FLOAT', 'STRING') OR startswith({t}, 'DECIMAL')) "
+            f"AND {s} RLIKE r'{NUMERIC_TEXT}' THEN try_cast({s} AS {target}) END"
+        )
+    else:
+        raise TypeError(f"unsupported landing column type {field.dataType}")
+    if null_texts:
+        listed = ", ".join(f"r'{text}'" for text in null_texts)
+        absent = f"({absent} OR ({t} = 'STRING' AND {s} IN ({listed})))"
+    return value, f"({absent} OR {value} IS NOT NULL)"
 
-def _parse(lines: DataFrame, body: str) -> DataFrame:
-    # Both parsers stop at the end of the first value. As the first of two
-    # elements of an array, a line with anything after its object is invalid.
-    alone = F.expr(f"json_array_length(concat('[', `{body}`, ',0]')) = 2")
-    parsed = F.expr(f"try_variant_get(try_parse_json(`{body}`), '$', 'map<string,variant>')")
-    obj = lines.withColumn("__alone", alone).withColumn("__obj", F.when(F.col("__alone"), parsed))
-    keys = F.when(F.col("__alone"), F.coalesce(F.map_keys("__obj"), F.expr(f"json_object_keys(`{body}`)")))
-    return obj.withColumn("__keys", keys).drop("__alone").withColumn("__lkeys", F.transform("__keys", lambda k: F.lower(k)))
 
+def _parse(body: str) -> list[Step]:
+    """Parse each line once.
 
-def _stage_values(parsed: DataFrame, schema: T.StructType, guard: Column | None = None) -> DataFrame:
-    """Stage each declared column's value, type and text; only where ``guard`` holds."""
-    vals = parsed
+    ``__obj`` is the line as ``map<string, variant>`` (null unless it is a
+    JSON object without exact duplicate keys); ``__keys`` its keys, or, when
+    the variant parser rejected the line, the keys ``json_object_keys`` finds
+    (which include exact duplicates); ``__lkeys`` the lower-cased keys.
+    """
+    return [
+        # Both parsers stop at the end of the first value. As the first of two
+        # elements of an array, a line with anything after its object is invalid.
+        {"__alone": f"json_array_length(concat('[', `{body}`, ',0]')) = 2"},
+        {"__obj": f"CASE WHEN __alone THEN try_variant_get(try_parse_json(`{body}`), '$', 'map<string,variant>') END"},
+        {"__keys": f"CASE WHEN __alone THEN coalesce(map_keys(__obj), json_object_keys(`{body}`)) END"},
+        {"__lkeys": "transform(__keys, k -> lower(k))"},
+    ]
+
+
+def _stage_values(schema: T.StructType, guard: str = "true") -> list[Step]:
+    """Stage each declared column's value (key matched ignoring case), type and text; only where ``guard`` holds."""
+    values, texts = {}, {}
     for i, field in enumerate(schema.fields):
-        pos = F.array_position("__lkeys", field.name.lower())
-        value = F.get(F.map_values("__obj"), (pos - 1).cast("int"))
-        vals = vals.withColumn(_col_names(i)[0], value if guard is None else F.when(guard, value))
-    typed = vals
-    for i, _ in enumerate(schema.fields):
         v, t, s = _col_names(i)
-        typed = typed.withColumn(t, F.expr(f"schema_of_variant({v})")).withColumn(
-            s, F.expr(f"try_variant_get({v}, '$', 'string')")
-        )
-    return typed
+        position = f"CAST(array_position(__lkeys, '{field.name.lower()}') - 1 AS INT)"
+        values[v] = f"CASE WHEN {guard} THEN get(map_values(__obj), {position}) END"
+        texts |= {t: f"schema_of_variant({v})", s: f"try_variant_get({v}, '$', 'string')"}
+    return [values, texts]
+
+
+def _add(df: DataFrame, steps: list[Step]) -> DataFrame:
+    for step in steps:
+        df = df.withColumns({name: F.expr(sql) for name, sql in step.items()})
+    return df
 
 
 def _value_columns(schema: T.StructType) -> list[str]:
@@ -125,43 +129,64 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
 
 
-def _is_blank(body: str) -> Column:
-    b = F.col(body)
-    return b.isNull() | b.rlike(r"^\s*$")
+def _is_blank(body: str) -> str:
+    return f"(`{body}` IS NULL OR `{body}` RLIKE r'^\\s*$')"
 
 
-def _reason(schema: T.StructType, body: str, typed: dict[str, tuple[Column, Column]]) -> Column:
-    """Why a staged line is bad under ``schema``; null for blank and good lines."""
-    b = F.col(body)
-    not_object = F.col("__obj").isNull() | ~b.rlike(OBJECT_SPAN)
-    duplicate = F.size(F.array_distinct("__lkeys")) < F.size("__lkeys")
-    all_ok = F.lit(True)
-    for _, ok in typed.values():
-        all_ok = all_ok & F.coalesce(ok, F.lit(False))
+def _reason(schema: T.StructType, body: str, null_texts: tuple[str, ...] = ()) -> str:
+    """SQL of why a staged line is bad under ``schema``; null for blank and good lines."""
+    all_ok = " AND ".join(f"coalesce({_typed(i, f, null_texts)[1]}, false)" for i, f in enumerate(schema.fields))
     return (
-        F.when(_is_blank(body), F.lit(None))
-        .when(F.col("__keys").isNull(), F.lit("not_json"))
-        .when(duplicate, F.lit("duplicate_key"))
-        .when(not_object, F.lit("not_json"))
-        .when(~all_ok, F.lit("wrong_type"))
+        f"CASE WHEN {_is_blank(body)} THEN NULL "
+        "WHEN __keys IS NULL THEN 'not_json' "
+        "WHEN size(array_distinct(__lkeys)) < size(__lkeys) THEN 'duplicate_key' "
+        f"WHEN __obj IS NULL OR NOT `{body}` RLIKE r'{OBJECT_SPAN}' THEN 'not_json' "
+        f"WHEN NOT ({all_ok}) THEN 'wrong_type' END"
     )
 
 
-def _status(body: str) -> Column:
-    return F.when(_is_blank(body), F.lit("blank")).when(F.col(REASON).isNotNull(), F.lit("bad")).otherwise(F.lit("good"))
+def _status(body: str) -> Step:
+    return {STATUS: f"CASE WHEN {_is_blank(body)} THEN 'blank' WHEN {REASON} IS NOT NULL THEN 'bad' ELSE 'good' END"}
+
+
+def _classification(schema: T.StructType, body: str, null_texts: tuple[str, ...] = ()) -> list[Step]:
+    return [*_parse(body), *_stage_values(schema), {REASON: _reason(schema, body, null_texts)}, _status(body)]
+
 
+def _values(schema: T.StructType) -> list[str]:
+    """SQL of the declared columns of a classified line, null unless it is good."""
+    return [
+        f"CAST(CASE WHEN {STATUS} = 'good' THEN {_typed(i, f)[0]} END AS {f.dataType.simpleString()}) AS `{f.name}`"
+        for i, f in enumerate(schema.fields)
+    ]
 
-def classify_lines(lines: DataFrame, schema: T.StructType, body: str = "body") -> DataFrame:
+
+def classify_lines(lines: DataFrame, schema: T.StructType, body: str = "body", null_texts: tuple[str, ...] = ()) -> DataFrame:
     """Add ``_status`` (blank/bad/good), ``reason`` and the typed declared columns.
 
     All other columns of ``lines`` are kept, so callers carry their line
-    identity (``file_path``, ``line_no``) through.
+    identity (``file_path``, ``line_no``) through. Texts in ``null_texts`` are
+    read as null in columns that are not strings.
+    """
+    out = _add(lines, _classification(schema, body, null_texts))
+    keep = [f"`{c}`" for c in lines.columns if c not in schema.fieldNames()]
+    return evaluate_once(out.selectExpr(*keep, REASON, STATUS, *_values(schema)))
+
+
+def strict_select(schema: T.StructType, table: str) -> str:
+    """A SQL query for the typed rows of the text table ``table``, one per non-blank line.
+
+    It follows the rules of :func:`classify_lines` and fails at the first bad line.
     """
-    typed = {f.name: _typed(i, f) for i, f in enumerate(schema.fields)}
-    out = _stage(lines, body, schema).withColumn(REASON, _reason(schema, body, typed)).withColumn(STATUS, _status(body))
-    values = [F.when(F.col(STATUS) == "good", value).cast(schema[name].dataType).alias(name) for name, (value, _) in typed.items()]
-    keep = [F.col(f"`{c}`") for c in lines.columns if c not in schema.fieldNames()]
-    return evaluate_once(out.select(*keep, REASON, STATUS, *values))
+    query = f"SELECT value AS body, _metadata.file_path AS file_path FROM {table}"
+    for step in _classification(schema, "body"):
+        query = f"SELECT *, {', '.join(f'{sql} AS {name}' for name, sql in step.items())} FROM ({query})"
+    # The generator keeps filters from repeating the parse; see evaluate_once.
+    fields = ", ".join([f"file_path AS __file, {REASON} AS __reason, {STATUS} AS __status", *_values(schema)])
+    once = f"SELECT inline(array(struct(*))) FROM (SELECT {fields} FROM ({query}))"
+    error = "raise_error(concat('malformed landing record: file_path=', __file, ' reason=', __reason))"
+    names = ", ".join(f"`{name}`" for name in schema.fieldNames())
+    return f"SELECT {names} FROM ({once}) WHERE CASE WHEN __status = 'bad' THEN {error} ELSE __status = 'good' END"
 
 
 def line_status(records: DataFrame, body: str = "body") -> DataFrame:
@@ -170,17 +195,14 @@ def line_status(records: DataFrame, body: str = "body") -> DataFrame:
     Each line is judged by the schema of its own ``source``; a non-blank line
     of an unknown source is bad with reason ``unknown_source``.
     """
-    out = _parse(records, body)
+    out = _add(records, _parse(body))
     for source, schema in schemas.LANDING_SCHEMAS.items():
-        staged = _stage_values(out, schema, F.col("source") == source)
-        typed = {f.name: _typed(i, f) for i, f in enumerate(schema.fields)}
-        out = staged.withColumn(f"__reason_{source}", _reason(schema, body, typed)).drop(*_value_columns(schema))
-    reason = F.lit("unknown_source")
-    for source in reversed(list(schemas.LANDING_SCHEMAS)):
-        reason = F.when(F.col("source") == source, F.col(f"__reason_{source}")).otherwise(reason)
-    reason = F.when(_is_blank(body), F.lit(None)).otherwise(reason)
-    out = out.withColumn(REASON, reason).withColumn(STATUS, _status(body))
-    return evaluate_once(out.drop("__obj", "__keys", "__lkeys", *[f"__reason_{s}" for s in schemas.LANDING_SCHEMAS]))
+        reason = {f"__reason_{source}": _reason(schema, body)}
+        out = _add(out, [*_stage_values(schema, f"source = '{source}'"), reason]).drop(*_value_columns(schema))
+    by_source = " ".join(f"WHEN source = '{s}' THEN __reason_{s}" for s in schemas.LANDING_SCHEMAS)
+    reason = {REASON: f"CASE WHEN {_is_blank(body)} THEN NULL {by_source} ELSE 'unknown_source' END"}
+    out = _add(out, [reason, _status(body)])
+    return evaluate_once(out.drop("__alone", "__obj", "__keys", "__lkeys", *[f"__reason_{s}" for s in schemas.LANDING_SCHEMAS]))
 
 
 def good_rows(classified: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:

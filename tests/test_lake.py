@@ -28,7 +28,10 @@ def test_registration_is_idempotent_and_external(spark, scratch_dir):
     types = {(r.table_name, r.column_name): r.data_type for r in first}
     assert types[("accelerometer_landing", "x")] == "float"
     assert types[("steptrainer_landing", "distanceFromObject")] == "int"
-    spark.sql("DROP TABLE reg_test.steptrainer_landing")
+    with pytest.raises(ValueError, match="is registered over"):
+        catalog.register_landing_tables(spark, "reg_test", scratch_dir + "/elsewhere")
+    spark.sql("DROP VIEW reg_test.steptrainer_landing")
+    spark.sql("DROP TABLE reg_test.steptrainer_landing_files")
     assert os.path.exists(os.path.join(scratch_dir, "steptrainer_landing", "part-0.json"))
 
 
@@ -39,10 +42,26 @@ def test_landing_read_matches_keys_regardless_of_case(spark, scratch_dir):
         ['{"user":"a","timeStamp":1}', '{"user":"b","timestamp":2}', '{"user":"c","TIMESTAMP":3}'],
     )
     catalog.register_landing_tables(spark, "case_test", scratch_dir)
-    got = sorted((r.user, r.timeStamp) for r in catalog.read_landing_table(spark, "case_test", "accelerometer_landing").collect())
+    got = sorted((r.user, r.timeStamp) for r in spark.sql("SELECT user, timeStamp FROM case_test.accelerometer_landing").collect())
     assert got == [("a", 1), ("b", 2), ("c", 3)]
 
 
+def test_landing_rows_by_name_are_whole_or_fail(spark, scratch_dir):
+    # Lines made up for the test; no step-trainer file has arrived.
+    _write_lines(scratch_dir, "accelerometer_landing", ['{"USER":"a","x":"1.5","note":1}', "  ", '{"user":"a","timestamp":null}'])
+    _write_lines(scratch_dir, "customer_landing", ['{"Email":"a","registrationDate":"7"}'] * 2)
+    catalog.register_landing_tables(spark, "strict_test", scratch_dir)
+    rows = ingest.landing_rows(spark, "strict_test")
+    got = sorted((r.table_name, r.email, r.registrationDate, r.user, r.x or 0) for r in rows.collect())
+    assert [row[0] for row in got] == ["accelerometer_landing"] * 2 + ["customer_landing"] * 2
+    assert got[1] == ("accelerometer_landing", None, None, "a", 1.5) and got[2] == got[3] == ("customer_landing", "a", 7, None, 0)
+    _write_lines(scratch_dir, "steptrainer_landing", ['{"distanceFromObject":1}', '{"distanceFromObject":"far"}'])
+    spark.catalog.refreshTable("strict_test.steptrainer_landing_files")
+    for action in (ingest.landing_rows(spark, "strict_test").collect, spark.table("strict_test.steptrainer_landing").count):
+        with pytest.raises(Exception, match="malformed landing record.*wrong_type"):
+            action()
+
+
 def test_write_readback_keeps_types_nulls_and_modes(spark, scratch_dir):
     df = zones.customer_trusted(golden.landing(spark).customer).withColumn("note", F.lit(None).cast("string"))
     loc = os.path.join(scratch_dir, "notes")
