@@ -1,7 +1,7 @@
 """Raw landing files as lines, and small file-system helpers.
 
 Landing files are JSON Lines of one source under
-``<landing_dir>/.../<source>/dt=<day>/<file>``. Each file is read whole (one
+``<landing_dir>/<source>/dt=<day>/<file>``. Each file is read whole (one
 row per file, ``wholetext``), then split into numbered lines, so every line
 keeps its file and 1-based line number for the quarantine. Delivered files are
 small (tens to hundreds of lines); a file must fit in one task's memory.
@@ -10,6 +10,7 @@ small (tens to hundreds of lines); a file must fit in one task's memory.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,9 +59,16 @@ def read_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     return lines_of_files(files.select("value", "_metadata"), landing_dir)
 
 
-def stream_landing_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New landing files under ``landing_dir`` as a stream of raw records.
+def stream_landing_files(
+    spark: SparkSession,
+    landing_dir: str,
+    max_files_per_trigger: int | None = None,
+    sources: Iterable[str] = tuple(schemas.LANDING_SCHEMAS),
+) -> DataFrame:
+    """New landing files of ``sources`` under ``landing_dir`` as a stream of raw records.
 
+    Only the folders ``<landing_dir>/<source>`` are listed and read; one that
+    does not exist yet may appear later.
     Files are taken in modification-time order. Late files are never aged
     out (``maxFileAge`` is effectively unbounded), so a file delivered weeks
     after its window is still processed when it appears.
@@ -73,7 +81,7 @@ def stream_landing_files(spark: SparkSession, landing_dir: str, max_files_per_tr
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(landing_dir)
+    files = reader.load(f"{landing_dir.rstrip('/')}/{{{','.join(sources)}}}")
     return lines_of_files(files.select("value", "_metadata"), landing_dir)
 
 

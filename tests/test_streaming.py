@@ -10,13 +10,14 @@ from sensorlake.plans import zones
 from sensorlake.streaming import sinks
 from sensorlake.streaming.incremental import AccelerometerTrustedLoad, CustomerTrustedLoad, Paths
 from sensorlake.streaming.lake_refresh import LakeRefresh
+from sensorlake.streaming.sensor_pairs import SensorPairsLoad
 from sensorlake.streaming.monitoring import LandingLineCounts, line_counts
 from sensorlake.sources.files import read_landing_files
 from tests import golden
 
 
 def deliver(landing_dir, source, name, lines, day="2026-01-01"):
-    path = os.path.join(landing_dir, "landing", source, f"dt={day}", name)
+    path = os.path.join(landing_dir, source, f"dt={day}", name)
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("\n".join(lines) + "\n")
@@ -37,10 +38,10 @@ def test_files_split_into_numbered_lines(spark, scratch_dir):
     deliver(scratch_dir, "customer", "a.json", ["{}", "", "  ", '{"email":"x"}'])
     rows = sorted((r.source, r.file_path, r.line_no, r.body) for r in read_landing_files(spark, scratch_dir).collect())
     assert rows == [
-        ("customer", "landing/customer/dt=2026-01-01/a.json", 1, "{}"),
-        ("customer", "landing/customer/dt=2026-01-01/a.json", 2, ""),
-        ("customer", "landing/customer/dt=2026-01-01/a.json", 3, "  "),
-        ("customer", "landing/customer/dt=2026-01-01/a.json", 4, '{"email":"x"}'),
+        ("customer", "customer/dt=2026-01-01/a.json", 1, "{}"),
+        ("customer", "customer/dt=2026-01-01/a.json", 2, ""),
+        ("customer", "customer/dt=2026-01-01/a.json", 3, "  "),
+        ("customer", "customer/dt=2026-01-01/a.json", 4, '{"email":"x"}'),
     ]
 
 
@@ -123,6 +124,35 @@ def test_lake_refresh_admits_readings_of_a_late_customer(spark, scratch_dir):
     assert job().run().count() == 5
 
 
+class CrashingPairsLoad(SensorPairsLoad):
+    """Crashes after each batch's writes, before the batch is committed."""
+
+    def process_batch(self, lines, batch_id):
+        super().process_batch(lines, batch_id)
+        raise RuntimeError("simulated crash after writing")
+
+
+def test_sensor_pairs_do_not_depend_on_arrival(spark, scratch_dir):
+    landing, zone = os.path.join(scratch_dir, "in"), zones.Zones(golden.landing(spark))
+
+    def job(kind=SensorPairsLoad):
+        places = os.path.join(scratch_dir, "lake"), os.path.join(scratch_dir, "ck")
+        return kind(spark, landing, *places, golden.landing(spark).customer, zone.customer_curated, max_files_per_trigger=1)
+
+    phones, steps = golden.ACCELEROMETER_LINES, golden.STEPTRAINER_LINES
+    deliver(landing, "accelerometer", "a.json", phones[::2] + ['{"user":'])
+    assert job().run().count() == 0
+    deliver(landing, "steptrainer", "s.json", steps)
+    with pytest.raises(Exception, match="simulated crash"):
+        job(CrashingPairsLoad).run()
+    job().run()
+    deliver(landing, "accelerometer", "b.json", phones[1::2], day="2025-12-01")
+    pairs = job().run()
+    assert same(pairs, zone.machinelearning_curated)
+    assert job().run().count() == 5
+    assert [r.reason for r in job().quarantined().collect()] == ["not_json"]
+
+
 def test_replacing_a_table_leaves_no_earlier_batch(spark, scratch_dir):
     schema = "id long"
     before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
