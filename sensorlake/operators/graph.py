@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.operators.joins import join_unique
 from sensorlake.session import checkpoint_dir
 
 
@@ -37,11 +38,15 @@ def bipartite_components(edges: DataFrame, left_nodes: DataFrame, left: str, rig
     labels = left_nodes.select(F.col(left).alias("l")).distinct().withColumn("label", F.col("l")).checkpoint()
     while True:
         right_labels = links.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))
-        hop = links.join(right_labels, "r").groupBy("l").agg(F.min("label").alias("hop"))
+        # A right node or a label can have a large share of all rows.
+        linked = join_unique(links, "r", right_labels.withColumnRenamed("r", "node"), "node", "inner")
+        hop = linked.groupBy("__l.l").agg(F.min("__r.label").alias("hop"))
         stepped = labels.join(hop, "l", "left").select("l", F.least("label", F.coalesce("hop", "label")).alias("label"))
+        stepped = stepped.checkpoint()
         parent = stepped.select(F.col("l").alias("p"), F.col("label").alias("plabel"))
-        jumped = stepped.join(parent, stepped["label"] == parent["p"], "left").select(
-            "l", F.least("label", F.coalesce("plabel", "label")).alias("label")
+        # Every label is a left node, so none is lost.
+        jumped = join_unique(stepped, "label", parent, "p", "inner").select(
+            F.col("__l.l").alias("l"), F.least("__l.label", "__r.plabel").alias("label")
         )
         new_labels = jumped.checkpoint()
         changed = new_labels.alias("n").join(labels.alias("o"), "l").where(F.col("n.label") != F.col("o.label")).count()

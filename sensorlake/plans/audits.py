@@ -277,15 +277,12 @@ def device_sharing_groups(spark: SparkSession, folder: str) -> DataFrame:
     email_labels, serial_labels = graph.bipartite_components(edges, emails, "email", "serialNumber")
     email_counts = email_labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_emails"))
     serial_counts = serial_labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_serials"))
-    return (
-        email_labels.join(email_counts, "label")
-        .join(serial_counts, "label", "left")
-        .select(
-            "email",
-            F.col("label").alias("group_id"),
-            "group_emails",
-            F.coalesce(F.col("group_serials"), F.lit(0)).cast("long").alias("group_serials"),
-        )
+    sizes = email_counts.join(serial_counts, "label", "left").withColumnRenamed("label", "group_id")
+    return joins.join_unique(email_labels, "label", sizes, "group_id", "inner").select(
+        "__l.email",
+        "__r.group_id",
+        "__r.group_emails",
+        F.coalesce("__r.group_serials", F.lit(0)).cast("long").alias("group_serials"),
     )
 
 

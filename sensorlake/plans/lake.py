@@ -144,6 +144,15 @@ def store_delivery(
     return catalog.write_json_table(spark, rows, database, table, location, mode=mode, partition_by=("delivery",))
 
 
+def start_lake(spark: SparkSession, landing: Landing, lake_root: str, database: str) -> None:
+    """Store ``landing`` as the delivery ``first``, with an empty quarantine."""
+    root = lake_root.rstrip("/")
+    tables = {table: getattr(landing, source) for source, table in schemas.LANDING_TABLES.items()}
+    tables[QUARANTINE_TABLE] = spark.createDataFrame([], schemas.QUARANTINE)
+    for table, rows in tables.items():
+        store_delivery(spark, rows, "first", database, table, f"{root}/{table}", mode="overwrite")
+
+
 def late_delivery_backfill(
     spark: SparkSession, folder: str, lake_root: str | None = None, database: str = "sensorlake_backfill"
 ) -> DataFrame:
@@ -153,11 +162,7 @@ def late_delivery_backfill(
     its own afterwards. Returns ``machinelearning_curated`` as stored.
     """
     root = (lake_root or scratch_path(spark, "lake")).rstrip("/")
-    landing = Landing.from_folder(spark, folder)
-    for source, table in schemas.LANDING_TABLES.items():
-        store_delivery(spark, getattr(landing, source), "first", database, table, f"{root}/{table}", mode="overwrite")
-    none = spark.createDataFrame([], schemas.QUARANTINE)
-    store_delivery(spark, none, "first", database, QUARANTINE_TABLE, f"{root}/{QUARANTINE_TABLE}", mode="overwrite")
+    start_lake(spark, Landing.from_folder(spark, folder), root, database)
     for name in ZONE_ORDER:
         run_zone_job(spark, name, root, database)
     add_delivery(spark, landing_records(spark, folder, "session_records"), "late", root, database)

@@ -160,3 +160,20 @@ def write_json_table(
         spark.sql(f"MSCK REPAIR TABLE {full}")
     spark.catalog.refreshTable(full)
     return spark.table(full)
+
+
+def move_table(spark: SparkSession, rows: DataFrame, database: str, name: str, location: str, partition_by: tuple[str, ...]) -> DataFrame:
+    """Replace the rows of a stored table by ``rows``, which may be read from that table.
+
+    They are written to the new folder ``location`` in full before the table is
+    registered there. The old folder stays, so a table lost to a crash between
+    dropping and creating its catalog entry can be registered over it again.
+    """
+    full = f"{_check(database)}.{_check(name)}"
+    schema = spark.table(full).schema
+    rows.select(schema.fieldNames()).write.partitionBy(*partition_by).json(location)
+    spark.sql(f"DROP TABLE {full}")
+    columns = ", ".join(map(_check, partition_by))
+    spark.sql(f"CREATE TABLE {full} ({schemas.ddl(schema)}) USING json PARTITIONED BY ({columns}) LOCATION '{location}'")
+    spark.sql(f"MSCK REPAIR TABLE {full}")
+    return spark.table(full)

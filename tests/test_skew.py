@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.operators import joins
+from sensorlake.operators import graph, joins
 from sensorlake.plans import zones
 from sensorlake.sources.landing import Landing
 
@@ -88,3 +88,14 @@ def test_every_key_above_a_partition_is_hot(spark):
     # Key -1 holds 3.6 of 4,000 partitions' worth of rows, far below a thousandth of all.
     rows = spark.range(400_000).select(F.when(F.col("id") < 360, -1).otherwise(F.col("id")).alias("k"))
     assert joins.find_hot_keys(rows, "k", 4000) == [(-1, 4)]
+
+
+def test_emails_on_one_serial_are_spread(spark, skew_conf):
+    # Made-up e-mails, all registered with one placeholder serial.
+    links = spark.range(20_000).select(F.concat(F.lit("user"), "id").alias("email"), F.lit("SN-0").alias("serialNumber"))
+    labels, _ = graph.bipartite_components(links, links, "email", "serialNumber")
+    assert [tuple(r) for r in labels.groupBy("label").count().collect()] == [("user0", 20_000)]
+    sizes = labels.groupBy(F.col("label").alias("group_id")).count()
+    sized = joins.join_unique(labels, "label", sizes, "group_id", "inner")
+    per_task = [r["count"] for r in sized.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert sum(per_task) == 20_000 and max(per_task) < 10_000
