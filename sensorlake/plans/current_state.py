@@ -7,27 +7,37 @@ idempotent: merging batches in any order and any split, or merging the same
 batch twice, gives the same table as applying the rule to all rows at once.
 
 A merge reads the stored state, unions the new rows, keeps the current
-version per e-mail (a partial-then-final aggregate, no sort), checkpoints the
-result to the shared checkpoint folder and then replaces the stored table, so
-the table is never read and overwritten by the same job.
+version per e-mail (a partial-then-final aggregate, no sort) and writes the
+result as the next version, a folder of its own. Readers take the last version
+written in full, so a crash during a merge leaves the state as it was. Earlier
+versions stay until someone removes them.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import schemas
 from sensorlake.plans.audits import current_versions
-from sensorlake.session import checkpoint_dir, scratch_path
-from sensorlake.sources.files import path_exists
+from sensorlake.session import scratch_path
+from sensorlake.sources.files import matching_paths
 from sensorlake.sources.landing import customer_landing
 
 
+def last_version(spark: SparkSession, path: str) -> int:
+    """Number of the last version under ``path`` written in full; 0 if there is none."""
+    versions = [re.search(r"/version-(\d+)/_SUCCESS$", found) for found in matching_paths(spark, f"{path}/version-*/_SUCCESS")]
+    return max((int(v[1]) for v in versions if v), default=0)
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The stored current-state table (empty if never written)."""
-    if not path_exists(spark, path):
+    version = last_version(spark, path)
+    if not version:
         return spark.createDataFrame([], schemas.CUSTOMER_LANDING)
-    return spark.read.schema(schemas.CUSTOMER_LANDING).parquet(path)
+    return spark.read.schema(schemas.CUSTOMER_LANDING).parquet(f"{path}/version-{version}")
 
 
 def merge_current(spark: SparkSession, path: str, updates: DataFrame) -> DataFrame:
@@ -36,11 +46,10 @@ def merge_current(spark: SparkSession, path: str, updates: DataFrame) -> DataFra
     Rows with a null e-mail are ignored. A key's stored row is replaced only
     when an update would be chosen by the current-version rule.
     """
-    checkpoint_dir(spark)
     columns = schemas.CUSTOMER_LANDING.fieldNames()
     merged = current_versions(read_current(spark, path).unionByName(updates.select(*columns)))
-    merged = merged.checkpoint()
-    merged.write.mode("overwrite").parquet(path)
+    # A version left unfinished by a crash is written over.
+    merged.write.mode("overwrite").parquet(f"{path}/version-{last_version(spark, path) + 1}")
     return read_current(spark, path)
 
 

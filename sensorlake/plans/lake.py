@@ -196,8 +196,8 @@ def zone_schema_evolution_append(
     z = zones.Zones.from_folder(spark, folder)
     location = f"{root.rstrip('/')}/accelerometer_trusted_batches"
     name = "accelerometer_trusted_batches"
-    catalog.write_json_table(spark, z.accelerometer_trusted, database, name, location, mode="overwrite")
-    second = z.accelerometer_trusted.withColumn("batch", F.lit(2).cast("int"))
+    stored = catalog.write_json_table(spark, z.accelerometer_trusted, database, name, location, mode="overwrite")
+    second = stored.withColumn("batch", F.lit(2).cast("int"))
     return catalog.write_json_table(spark, second, database, name, location, mode="append")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.plans import zones
+from sensorlake.session import checkpoint_dir
 
 FEATURES = ("x", "y", "z")
 LABEL = "distanceFromObject"
@@ -89,7 +90,11 @@ def train_distance_model(ml: DataFrame) -> tuple[LinearRegressionModel, DataFram
 
 
 def distance_model_training(spark: SparkSession, folder: str) -> DataFrame:
-    """Train the distance model on the machine-learning table built from ``folder``."""
-    ml = zones.machinelearning_curated_query(spark, folder)
+    """Train the distance model on the machine-learning table built from ``folder``.
+
+    The table is stored once; the fit, its mean and the evaluation all read it.
+    """
+    checkpoint_dir(spark)
+    ml = zones.machinelearning_curated_query(spark, folder).checkpoint()
     _, report = train_distance_model(ml)
     return report

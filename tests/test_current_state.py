@@ -3,6 +3,7 @@
 import os
 
 from sensorlake.plans import audits, current_state
+from tests import golden
 from tests.oracle import data_dir
 
 
@@ -33,3 +34,13 @@ def test_query_stores_state_matching_reference_sql(spark, scratch_dir):
     folder = data_dir("sf0.001")
     out = current_state.customer_current_version(spark, folder, os.path.join(scratch_dir, "state"))
     assert_same_rows(out, folder, audits.CUSTOMER_CURRENT_VERSION_SQL)
+
+
+def test_unfinished_version_is_not_read(spark, scratch_dir):
+    customers = golden.landing(spark).customer
+    state = current_state.merge_current(spark, scratch_dir, customers).count()
+    # A crashed merge leaves its folder without the marker of a finished write.
+    customers.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch_dir}/version-2")
+    assert current_state.read_current(spark, scratch_dir).count() == state
+    assert current_state.merge_current(spark, scratch_dir, customers).count() == state
+    assert current_state.last_version(spark, scratch_dir) == 2
