@@ -34,9 +34,13 @@ def steptrainer_landing(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "steptrainer_landing", schemas.STEPTRAINER_LANDING)
 
 
-def landing_records(spark: SparkSession, folder: str, name: str = "landing_records") -> DataFrame:
-    """Raw delivered lines in table ``name``, spread over all cores for parsing when stored in few files."""
-    return spread(_read(spark, folder, name, schemas.LANDING_RECORDS), "file_path", "line_no")
+def landing_records(spark: SparkSession, folder: str, name: str = "landing_records", to_parse: bool = True) -> DataFrame:
+    """Raw delivered lines in table ``name``.
+
+    If they are ``to_parse``, lines stored in few files are spread over all cores.
+    """
+    lines = _read(spark, folder, name, schemas.LANDING_RECORDS)
+    return spread(lines, "file_path", "line_no") if to_parse else lines
 
 
 def spread(lines: DataFrame, *keys: str) -> DataFrame:
