@@ -3,13 +3,17 @@
 Numbers, names and units in a text become typed placeholders. Windows of five
 such words are matched with those of the benchmark items, so a question asked
 again with other values still matches. The values behind the placeholders must
-then correspond: one value of the item always stands for one value in the text.
+then correspond: wherever the text asks the question, one value of the item
+stands for one value there. An item's own words need no such proof.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.storage import FILTER_BITS, bit_filter, has_bits, read_table, stored
-from sensorlake.llm.text import WordCodes, window_hashes
+from sensorlake.llm.text import WordCodes, mixed
 
 WIDTH = 5
 LEAST_SHARE = 0.8
@@ -31,69 +35,143 @@ UNITS = frozenset(
     "euro euros percent degrees meter meters metre metres kilometer kilometers kilometre kilometres kmh mph".split()
 )
 NUMBER, NAME, UNIT = 8, 16, 24
-_CAPITAL, _UNIT = 1, 2
+_CAPITAL, _UNIT, _NUMBER = 1, 2, 4
 
 
 class _TokenCodes(WordCodes):
-    """Codes whose lowest bits tell capitalised words and units; 0 is a stop."""
+    """Codes whose lowest bits tell capitalised words, units and numbers; 0 is a stop."""
 
     def code(self, token: str) -> int:
         if token in STOPS:
             return 0
-        if token[0].isdigit():
-            return NUMBER
         word = token.lower()
-        return super().code(word) & ~7 | _CAPITAL * (token[0] != word[0]) | _UNIT * (word in UNITS)
+        return super().code(word) & ~7 | _CAPITAL * (token[0] != word[0]) | _UNIT * (word in UNITS) | _NUMBER * token[0].isdigit()
 
 
-def template(tokens: list[str], codes: WordCodes) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens' codes with placeholders, and which of the tokens these are (stops are left out).
+def template(tokens: list[str], codes: WordCodes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens' codes with placeholders and without, and which of the tokens these are (stops are left out).
 
     A name is a capitalised word that doesn't follow a stop; a unit follows a number.
     """
     raw = np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens))
     before = np.concatenate([np.zeros(1, np.uint64), raw[:-1]])[: len(raw)]
-    low, out = raw & np.uint64(7), raw & ~np.uint64(7)
-    out[(low & np.uint64(_CAPITAL) > 0) & (before > 0)] = NAME
-    out[(low & np.uint64(_UNIT) > 0) & (before == NUMBER)] = UNIT
+    plain = raw & ~np.uint64(7)
+    out = plain.copy()
+    out[(raw & np.uint64(_CAPITAL) > 0) & (before > 0)] = NAME
+    out[(raw & np.uint64(_UNIT) > 0) & (before & np.uint64(_NUMBER) > 0)] = UNIT
+    out[raw & np.uint64(_NUMBER) > 0] = NUMBER
     places = np.flatnonzero(raw)
-    return out[places], places
+    return out[places], plain[places], places
+
+
+def _hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """A hash of each row of codes."""
+    out = np.uint64(0)
+    for k, codes in enumerate(columns):
+        out = mixed(codes + out + np.uint64(k + 1))
+    return out
+
+
+def _forms(words: np.ndarray, plain: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """The forms in which windows are matched: where these start, and their codes by place.
+
+    Placeholders alone say nothing, so a window without other words is matched by its values.
+    """
+    width = min(WIDTH, len(words))
+    across = lambda codes: [codes[i : len(codes) - width + 1 + i] for i in range(width)]
+    empty = np.logical_and.reduce(across(words <= UNIT))
+    for chosen, codes in ((~empty, words), (empty, plain)):
+        starts = np.flatnonzero(chosen)
+        yield starts, [codes[starts + i] for i in range(width)]
 
 
 def _windows(wanted: Callable[[np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Makes rows (id, window, hash, slots) of the texts' windows whose hash is wanted.
+    """Makes rows of the texts' windows whose hash is wanted.
 
-    A text of fewer than five words is one window.
+    A text of fewer than five words is one window. ``plain`` is a hash of the
+    window's own words, ``worded`` tells whether some of them are no placeholders.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = _TokenCodes()
         for batch in batches:
-            rows: dict[str, list] = {"id": [], "window": [], "hash": [], "slots": [], "windows": []}
+            rows: dict[str, list] = {name: [] for name in WINDOW_TYPES.names}
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                tokens = TOKEN.findall(text.as_py())
-                words, places = template(tokens, codes)
+                text = text.as_py()
+                tokens = TOKEN.findall(text)
+                words, plain, places = template(tokens, codes)
                 if not len(words):
                     continue
-                hashes = window_hashes(words, min(WIDTH, len(words)))
-                for k in np.flatnonzero(wanted(hashes)).tolist():
-                    own = range(k, min(k + WIDTH, len(words)))
-                    rows["id"].append(doc_id.as_py())
-                    rows["window"].append(k)
-                    rows["hash"].append(int(hashes[k].astype(np.int64)))
-                    rows["slots"].append([tokens[places[i]].lower() for i in own if words[i] <= UNIT])
-                    rows["windows"].append(len(hashes))
+                for starts, columns in _forms(words, plain):
+                    hashes = _hashes(columns)
+                    met = np.flatnonzero(wanted(hashes))
+                    if not len(met):
+                        continue
+                    # Texts that share an id keep their windows apart.
+                    base = crc32(text.encode()) << 31
+                    own = starts[met]
+                    slots = np.array([column[met] <= UNIT for column in columns]).T
+                    rows["id"] += [doc_id.as_py()] * len(met)
+                    rows["window"] += (own + base).tolist()
+                    rows["hash"] += hashes[met].view(np.int64).tolist()
+                    rows["plain"] += _hashes(plain[own + i] for i in range(len(columns))).view(np.int64).tolist()
+                    rows["worded"] += np.logical_or.reduce([words[own + i] > UNIT for i in range(len(columns))]).tolist()
+                    rows["slots"] += [[tokens[places[k + i]].lower() for i in np.flatnonzero(held)] for k, held in zip(own, slots)]
+                    rows["windows"] += [len(words) - len(columns) + 1] * len(met)
             yield pa.RecordBatch.from_pydict(rows, WINDOW_TYPES)
 
     return run
 
 
-WINDOWS = "id long, window long, hash long, slots array<string>, windows long"
+WINDOWS = "id long, window long, hash long, plain long, worded boolean, slots array<string>, windows long"
 WINDOW_TYPES = pa.schema(
-    [("id", pa.int64()), ("window", pa.int64()), ("hash", pa.int64()), ("slots", pa.list_(pa.string())), ("windows", pa.int64())]
+    [(name, pa.int64()) for name in ("id", "window", "hash", "plain")]
+    + [("worded", pa.bool_()), ("slots", pa.list_(pa.string())), ("windows", pa.int64())]
 )
 
 
+JUDGED = pa.struct([("coverage", pa.float64()), ("consistency", pa.float64()), ("same_values", pa.bool_())])
+
+
+def _agreement(pairs: list[tuple[dict, dict]], least: float) -> float:
+    """The share of an item's values that each stand for one value in the text."""
+    values: dict[str, Counter] = defaultdict(Counter)
+    for match, place in pairs:
+        for asked, given in zip(place["slots"], match["slots"]):
+            values[asked][given] += 1
+    return sum(max(given.values()) >= least * given.total() for given in values.values()) / len(values) if values else 1.0
+
+
+def _occurrences(matches: list[dict], length: int) -> Iterator[list[tuple[dict, dict]]]:
+    """Pairs of a text's window and the item's window that it stands for, for each place where the item may stand.
+
+    A window that the item repeats is taken as the one that fits the place best.
+    The last occurrence is the whole text, for items that other text interrupts.
+    """
+    matches = sorted(matches, key=lambda m: m["window"])
+    at = [m["window"] for m in matches]
+    begins = Counter(m["window"] - p["window"] for m in matches for p in m["places"])
+    for begin, _ in begins.most_common():
+        near = matches[bisect_left(at, begin - length // 2) : bisect_right(at, begin + length + length // 2)]
+        off = lambda m, p: abs(m["window"] - p["window"] - begin)
+        pairs = [(m, min(m["places"], key=lambda p: off(m, p))) for m in near]
+        yield [(m, p) for m, p in pairs if off(m, p) <= length // 2]
+    yield [(m, min(m["places"], key=lambda p: (p["slots"] != m["slots"], p["window"]))) for m in matches]
+
+
+def _judged(matches: list[dict], asked: int, worded: int, length: int, least: float) -> dict | None:
+    """How a text contains an item, or None."""
+    coverage = len({p["plain"] for m in matches for p in m["places"]}) / asked
+    if len({m["plain"] for m in matches if any(p["plain"] == m["plain"] for p in m["places"])}) >= least * asked:
+        return {"coverage": coverage, "consistency": 1.0, "same_values": True}
+    if 2 * worded < asked:
+        return None
+    for pairs in _occurrences(matches, length):
+        if len({p["plain"] for _, p in pairs if p["worded"]}) >= least * worded and (agreed := _agreement(pairs, least)) >= least:
+            return {"coverage": coverage, "consistency": agreed, "same_values": False}
+    return None
+
+
 def _texts(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return table.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")
@@ -106,8 +184,11 @@ def contaminated_documents(
     """Pairs of a document and a benchmark item that it contains.
 
     A document contains an item if it has at least ``least`` of the item's
-    distinct five-word windows and at least that share of the values behind
-    their placeholders each stands for one value in the document. An item of fewer words is contained only in
+    distinct five-word windows, either in the item's own words or with other
+    values. Other values must correspond in one place where the document asks
+    the question: at least that share of the item's values each stand for one
+    value there. Items that are mostly numbers and names are found in their own
+    words only. An item of fewer words is contained only in
     a document with no other words. Rows without an id or text match nothing;
     rows that share an id count as one document. Ids are integers.
 
@@ -116,26 +197,29 @@ def contaminated_documents(
     """
     every = lambda hashes: np.ones(len(hashes), bool)
     items = stored(_texts(benchmark, item_col, text_col).mapInArrow(_windows(every), WINDOWS), "benchmark-windows")
+    items = items.withColumnRenamed("id", "item")
     bit = F.pmod("hash", F.lit(FILTER_BITS)).alias("bit")
     known = docs.sparkSession.sparkContext.broadcast(bit_filter(items.select(bit).distinct()))
     suspected = lambda hashes: has_bits(known.value, (hashes.astype(np.int64) % FILTER_BITS))
     # Of all documents' windows only those that an item may have leave their task.
-    held = _texts(docs, id_col, text_col).mapInArrow(_windows(suspected), WINDOWS)
-    asked = items.groupBy("id").agg(F.count_distinct("hash").alias("asked")).withColumnRenamed("id", "item")
-    item_windows = items.groupBy("id", "hash").agg(F.min_by("slots", "window").alias("item_slots")).withColumnRenamed("id", "item")
-    met = stored(held.join(item_windows, "hash").select("id", "item", "hash", "item_slots", "slots"), "benchmark-matches")
-    pair = ["id", "item"]
-    covered = met.groupBy(pair).agg(F.count_distinct("hash").alias("found")).join(asked, "item")
-    covered = covered.select(*pair, (F.col("found") / F.col("asked")).alias("coverage")).where(F.col("coverage") >= least)
-    slots = met.select(*pair, F.inline(F.arrays_zip("item_slots", "slots"))).groupBy(*pair, "item_slots", "slots").count()
-    slots = slots.groupBy(*pair, "item_slots").agg(
-        F.max("count").alias("agreed"), F.sum("count").alias("all"), F.sum(F.when(F.col("item_slots") == F.col("slots"), F.col("count"))).alias("same")
-    )
-    slots = slots.groupBy(pair).agg(
-        F.avg((F.col("agreed") / F.col("all") >= least).cast("int")).alias("consistency"), (F.coalesce(F.sum("same"), F.lit(0)) / F.sum("all") >= least).alias("same_values")
+    held = _texts(docs, id_col, text_col).mapInArrow(_windows(suspected), WINDOWS).select("id", "window", "hash", "plain", "slots")
+    asked = items.groupBy("item").agg(
+        F.count_distinct("plain").alias("asked"), F.count_distinct(F.when(F.col("worded"), F.col("plain"))).alias("worded"), F.max("windows").alias("length")
     )
-    judged = covered.join(slots, pair, "left").fillna({"consistency": 1.0, "same_values": True}).where(F.col("consistency") >= least)
-    return judged.withColumnsRenamed({"id": id_col, "item": item_col})
+    # An item's windows count from its start.
+    place = F.struct((F.col("window") % (1 << 31)).alias("window"), "plain", "worded", "slots")
+    item_windows = items.groupBy("item", "hash").agg(F.collect_list(place).alias("places"))
+    met = stored(held.join(item_windows, "hash").select("id", "item", F.struct("window", "plain", "slots", "places").alias("match")), "benchmark-matches")
+    pairs = met.groupBy("id", "item").agg(F.collect_list("match").alias("matches")).join(asked, "item")
+    found = F.size(F.array_distinct(F.flatten(F.transform("matches", lambda m: m.places.plain))))
+
+    @F.arrow_udf("coverage double, consistency double, same_values boolean")
+    def judge(matches: pa.Array, asked: pa.Array, worded: pa.Array, length: pa.Array) -> pa.Array:
+        rows = zip(matches, asked.to_pylist(), worded.to_pylist(), length.to_pylist())
+        return pa.array([_judged(m.as_py(), *counts, least) for m, *counts in rows], JUDGED)
+
+    judged = pairs.where(found >= least * F.col("worded")).select("id", "item", judge("matches", "asked", "worded", "length").alias("judged"))
+    return judged.where("judged is not null").select(F.col("id").alias(id_col), F.col("item").alias(item_col), "judged.*")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

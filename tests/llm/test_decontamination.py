@@ -32,6 +32,23 @@ def test_items_with_other_values_are_found(spark):
     assert leaks(spark, [(*d, "own") for d in docs]) == {(1, 1): True, (2, 1): False, (5, 2): True, (9, 1): True}
 
 
+def test_one_occurrence_is_enough(spark):
+    series = "Zoe gave 3 apples to Bob, gave 5 apples to Cid, gave 7 apples to Dan and gave 9 apples to Eve."
+    numbers = "2, 4, 8, 16, 32, 64, 128, 256, 512"
+    docs = [
+        (1, f"{ITEM} {OTHER_VALUES}"),
+        (2, f"{OTHER_VALUES} {OTHER_VALUES.replace('31', '55').replace('Maria', 'Clara')}"),
+        (3, f"Some words. {series}"),
+        (4, f"The row is {numbers} and so on"),
+        (5, "The row is 1, 2, 3, 4, 5, 6, 7, 8, 9 and so on"),
+        (6, series.replace("3", "4").replace("Bob", "Kim").replace("7", "8")),
+        (7, ITEM.replace("12", "31")),
+        (7, ITEM.replace("12", "55")),
+    ]
+    found = leaks(spark, [(*d, "own") for d in docs], [(1, ITEM), (2, series), (3, numbers)])
+    assert found == {(1, 1): True, (2, 1): False, (3, 2): True, (4, 3): True, (6, 2): False, (7, 1): False}
+
+
 def test_empty_tables(spark):
     assert leaks(spark, []) == {}
     assert leaks(spark, [(1, ITEM, "own")], []) == {}
