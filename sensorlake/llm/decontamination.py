@@ -75,14 +75,27 @@ def _hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
 def _forms(words: np.ndarray, plain: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
     """The forms in which windows are matched: where these start, and their codes by place.
 
+    Capitals don't prove a name: a text may be in upper or lower case, or a
+    question may start in the middle of a line. So windows with names are also
+    matched with all of them, or only the first word, as they are.
     Placeholders alone say nothing, so a window without other words is matched by its values.
     """
     width = min(WIDTH, len(words))
     across = lambda codes: [codes[i : len(codes) - width + 1 + i] for i in range(width)]
-    empty = np.logical_and.reduce(across(words <= UNIT))
-    for chosen, codes in ((~empty, words), (empty, plain)):
+    names = words == NAME
+    named = np.where(names, plain, words)
+    first, *later = across(names)
+    later = np.logical_or.reduce(later) if later else np.zeros(len(first), bool)
+    forms = (
+        (~np.logical_and.reduce(across(words <= UNIT)), words, words),
+        (first & later, named, words),
+        (first | later, named, named),
+        (np.logical_and.reduce(across(named <= UNIT)), plain, plain),
+    )
+    for chosen, start, rest in forms:
         starts = np.flatnonzero(chosen)
-        yield starts, [codes[starts + i] for i in range(width)]
+        if len(starts):
+            yield starts, [(rest if i else start)[starts + i] for i in range(width)]
 
 
 def _windows(wanted: Callable[[np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -49,6 +49,20 @@ def test_one_occurrence_is_enough(spark):
     assert found == {(1, 1): True, (2, 1): False, (3, 2): True, (4, 3): True, (6, 2): False, (7, 1): False}
 
 
+def test_case_and_place_do_not_matter(spark):
+    short = "What do Anna and Paul pay for 7 red apples?"
+    docs = [
+        (1, f"Some words. {ITEM.upper()} More words."),
+        (2, f"some words. {ITEM.lower()}"),
+        (3, f"12) {short}"),
+        (4, f"(a) {short.replace('7', '9').replace('Paul', 'Boris')}"),
+        (5, ITEM.upper().replace("12", "31")),
+        (6, "SOME OTHER WORDS IN UPPER CASE THAT BUY 12 APPLES FOR 3 DOLLARS"),
+    ]
+    found = leaks(spark, [(*d, "own") for d in docs], [(1, ITEM), (2, short)])
+    assert found == {(1, 1): True, (2, 1): True, (3, 2): True, (4, 2): False, (5, 1): False}
+
+
 def test_empty_tables(spark):
     assert leaks(spark, []) == {}
     assert leaks(spark, [(1, ITEM, "own")], []) == {}
