@@ -27,9 +27,9 @@ NAMES = (
 #: (kind, pattern), the first that fits counts. No entity spans two lines.
 KINDS = (
     ("email", r"\b[A-Za-z0-9_][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"),
-    ("secret", r"\b(?:password|passwd|secret|token|api_key) {0,2}[=:] {0,2}[\"']?[A-Za-z0-9_/+-]{6,128}"),
+    ("secret", r"(?<![A-Za-z0-9])(?i:password|passwd|secret|token|api_?key) {0,2}[=:] {0,2}[\"']?[A-Za-z0-9_/+-]{6,128}"),
     ("access", r"\bAKIA[0-9A-Z]{16}\b"),
-    ("hex", r"\b[0-9a-f]{32,128}\b"),
+    ("hex", r"\b[0-9A-Fa-f]{32,128}\b"),
     ("ip", r"\b(?:\d{1,3}\.){3}\d{1,3}\b"),
     ("phone", r"(?:\+\d{1,3}[ .-]?\(?|\(|\b)\d{3}\)?[ .-]\d{3}[ .-]\d{4}\b"),
     ("social", r"\b\d{3}-\d{2}-\d{4}\b"),
