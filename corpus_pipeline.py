@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.decontamination import contaminated_documents
-from sensorlake.llm.language_id import UNDETERMINED, fit_languages, identified_language
+from sensorlake.llm.language_id import UNDETERMINED, fit_languages, has_letters, identified_language
 from sensorlake.llm.line_dedup import drop_repeated_lines
 from sensorlake.llm.near_dedup import near_duplicates
 from sensorlake.llm.packing import pack_pieces, token_pieces
@@ -24,8 +24,14 @@ from sensorlake.llm.storage import read_table, stored
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in which a language can be told; those without any letter go."""
-    language = identified_language(fit_languages(docs), F.col("text"))
+    """Documents in which a language can be told; those without any letter go.
+
+    Where no document has a language to learn from, all with letters stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(has_letters(F.col("text")))
+    language = identified_language(model, F.col("text"))
     return docs.withColumn("__lang", language.getField("lang")).where(F.col("__lang") != UNDETERMINED).drop("__lang")
 
 

@@ -120,6 +120,10 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     return LanguageModel(languages, codes, weights.astype(np.float32), trust / trust.sum())
 
 
+def has_letters(text: Column) -> Column:
+    return F.coalesce(text, F.lit("")).rlike(r"\p{L}")
+
+
 def identified_language(model: LanguageModel, text: Column) -> Column:
     """A struct of lang (``und`` for texts without a letter), score and ambiguous."""
     shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
@@ -137,7 +141,7 @@ def identified_language(model: LanguageModel, text: Column) -> Column:
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"))
     if not model.languages:
         return unknown
-    return F.when(F.coalesce(text, F.lit("")).rlike(r"\p{L}"), identify(F.coalesce(text, F.lit("")))).otherwise(unknown)
+    return F.when(has_letters(text), identify(F.coalesce(text, F.lit("")))).otherwise(unknown)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -32,6 +32,11 @@ def test_stages_take_effect(spark, scratch_dir):
     assert left["benchmark"] == left["packing"] == {1, 2, 3, None}
 
 
+def test_documents_without_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.with_language(spark, docs, "").collect()] == [1]
+
+
 def test_pipeline_runs_over_stored_documents(spark):
     packed = corpus_pipeline.run(spark, SCALE)
     assert packed.count() > 100 and packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
