@@ -4,25 +4,45 @@ Detected entities get replacements derived from a secret key: digits for
 digits, letters for letters, names of the same gender and script. The same
 entity gets the same surrogate in every text. Surrogates that would meet, or
 equal a real entity, are drawn again. All work is done by built-in functions.
+
+Not detected: given names outside ``given_names`` and surnames without a given
+name or title before them, names in lower or upper case, names in scripts other
+than Latin and Cyrillic, postal addresses, and phone numbers of under eight digits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.llm.given_names import NAMES
 from sensorlake.llm.storage import read_table, stored
 
-#: Given names by gender and script; a name's surrogate is of the same list.
-NAMES = (
-    ("Alice", "Charlotte", "Emily", "Jennifer", "Jessica", "Margaret", "Olivia", "Patricia", "Sophie", "Victoria"),
-    ("Charles", "David", "George", "Henry", "James", "Michael", "Oliver", "Robert", "Thomas", "William"),
-    ("Анна", "Дарья", "Екатерина", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна", "Юлия"),
-    ("Александр", "Андрей", "Владимир", "Дмитрий", "Иван", "Михаил", "Николай", "Павел", "Сергей", "Юрий"),
+def _any_of(words: Iterable[str]) -> str:
+    """A pattern of the words that takes common beginnings once, so that long lists stay quick."""
+    rest = defaultdict(list)
+    for word in sorted(set(words)):
+        rest[word[:1]].append(word[1:])
+    ends = "" in rest
+    branches = [first + _any_of(tails) for first, tails in rest.items() if first]
+    return f"(?:{'|'.join(branches)}){'?' * ends}" if branches else ""
+
+
+#: The code of a country, then the rest of a phone number.
+_COUNTRY = r"\+(?:\d{1,3}(?=\D)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_PHONES = (
+    r"(?:\+\d{1,3}[ .-]?\(?|\(|\b)\d{3}\)?[ .-]\d{3}[ .-]\d{4}\b",
+    r"\+\d(?:[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d){7,14}\b",
+    r"\b0\d{1,4}(?=(?:[ .-]?\d){7,10}\b)(?<gap>[ .-])\d{2,4}(?:\k<gap>\d{2,4}){1,3}\b",
+    r"\b[2-9]\d{9}\b",
 )
+_GIVEN = _any_of(name for names in NAMES for name in names) + r"(?!\p{L})"
+_TITLE = r"(?:Mrs?|Ms|Miss|Dr|Prof|Herrn?|Frau|Mme|Madame|Monsieur|Sra?|Señora?|Господин|Госпожа)\.? "
+_SURNAME = r"\p{Lu}[\p{IsLatin}\p{IsCyrillic}]{2,40}(?:['’-]\p{Lu}[\p{IsLatin}\p{IsCyrillic}]{1,40})?(?!\p{L})"
 
 #: (kind, pattern), the first that fits counts. No entity spans two lines.
 KINDS = (
@@ -31,31 +51,38 @@ KINDS = (
     ("access", r"\bAKIA[0-9A-Z]{16}\b"),
     ("hex", r"\b[0-9A-Fa-f]{32,128}\b"),
     ("ip", r"\b(?:\d{1,3}\.){3}\d{1,3}\b"),
-    ("phone", r"(?:\+\d{1,3}[ .-]?\(?|\(|\b)\d{3}\)?[ .-]\d{3}[ .-]\d{4}\b"),
+    ("phone", "|".join(_PHONES)),
     ("social", r"\b\d{3}-\d{2}-\d{4}\b"),
     ("card", r"\b\d(?:[ -]?\d){12,18}\b"),
-    ("name", r"(?=\p{Lu})(?<!\p{L})(?:" + "|".join(n for names in NAMES for n in names) + r")(?!\p{L})"),
+    ("name", r"(?=\p{Lu})(?<!\p{L})" + _GIVEN),
+    # Known by what stands before it.
+    ("surname", rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_TITLE}|{_any_of(name for names in NAMES for name in names)} )){_SURNAME}"),
 )
 ENTITY = "|".join(f"(?:{pattern})" for _, pattern in KINDS)
 #: What a line with an entity must have: quick to find, it spares most lines the search.
-HINT = r"[0-9@=:]|" + KINDS[-1][1]
+HINT = rf"[0-9@=:]|{KINDS[-2][1]}|(?<!\p{{L}}){_TITLE}"
+LATIN, CYRILLIC = "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя"
 _SECRET = r"^\w+ *[=:] *[\"']?"
 
 
 def entity_kind(entity: Column) -> Column:
-    kind = F.lit("name")
+    kind = F.lit("surname")
     for name, pattern in reversed(KINDS[:-1]):
         kind = F.when(entity.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     return kind
 
 
 def entity_identity(entity: Column) -> Column:
-    """What two spellings of an entity share: letters in lower case, a phone number's last ten digits, a secret's value."""
+    """What two spellings of an entity share: letters in lower case, a phone number's digits within its country, a secret's value."""
     return _identity(entity, entity_kind(entity))
 
 
+def _national(phone: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(phone, f"^{_COUNTRY}", ""), r"\D|^\D*0+", "")
+
+
 def _identity(entity: Column, kind: Column) -> Column:
-    phone = F.right(F.regexp_replace(entity, r"\D", ""), F.lit(10))
+    phone = _national(entity)
     secret = F.regexp_replace(entity, _SECRET, "")
     return F.when(kind == "phone", phone).when(kind == "secret", secret).otherwise(F.lower(entity))
 
@@ -89,7 +116,7 @@ def surrogates(entities: Column, draw: Callable[[Column], Column], key: str) ->
             x.kind.alias("kind"),
             F.sha2(F.concat_ws("\0", F.lit(key), x.kind, _identity(x.entity, x.kind), x.draw), 512).alias("seed"),
             F.when(x.kind == "email", F.length(F.regexp_extract(x.entity, r"\.([^.]*)$", 1))).otherwise(0).alias("fixed_end"),
-            F.when(x.kind == "phone", 10)
+            F.when(x.kind == "phone", F.length(_national(x.entity)))
             .when(x.kind == "access", 16)
             .when(x.kind == "secret", F.length(F.regexp_replace(F.regexp_replace(x.entity, _SECRET, ""), "[^A-Za-z0-9]", "")))
             .otherwise(1000)
@@ -112,17 +139,24 @@ def _number(seed: Column, at: Column, chars: int) -> Column:
 def _swapped(x: Column, char: Column, at: Column) -> Column:
     """Another character of the same class, drawn from the entity's seed."""
     # Counted from the end, so a number is the same with and without a country code.
-    place = F.length(F.regexp_replace(F.substring(x.entity, at + 2, F.lit(1000)), "[^A-Za-z0-9]", ""))
+    place = F.length(F.regexp_replace(F.substring(x.entity, at + 2, F.lit(1000)), r"[^\p{L}0-9]", ""))
     drawn = _number(x.seed, place % 42 * 3 + 1, 3)
     return (
         F.when((place < x.fixed_end) | (place >= x.fixed_start), char)
         .when(char.rlike("[0-9]"), (drawn % 10).cast("string"))
         .when(char.rlike("[a-z]"), F.char(drawn % x.letters + 97))
         .when(char.rlike("[A-Z]"), F.char(drawn % x.letters + 65))
+        .when(char.rlike(r"\p{IsCyrillic}"), _letter(char, CYRILLIC, drawn))
+        .when(char.rlike(r"\p{L}"), _letter(char, LATIN, drawn))
         .otherwise(char)
     )
 
 
+def _letter(char: Column, alphabet: str, drawn: Column) -> Column:
+    letter = F.substring(F.lit(alphabet), drawn % len(alphabet) + 1, F.lit(1))
+    return F.when(char.rlike(r"\p{Lu}"), F.upper(letter)).otherwise(letter)
+
+
 def _draws(entities: DataFrame, key: str) -> DataFrame:
     """Identities whose first surrogate was refused, with the draw that they get instead."""
     known = entities.where("kind != 'name'").groupBy("kind", "identity").agg(F.min("entity").alias("entity"))
