@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
-TABLES = ("customer_landing", "accelerometer_landing", "steptrainer_landing", "landing_records")
 
 
 def data_dir(scale: str) -> str:
@@ -19,10 +19,8 @@ def data_dir(scale: str) -> str:
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in Path(folder).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     return cols, rel.fetchall()
