@@ -10,7 +10,6 @@ from pathlib import Path
 import duckdb
 
 
-
 def data_dir(scale: str) -> str:
     """Folder of one scale of the test tables, under TEST_DATA_DIR."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
