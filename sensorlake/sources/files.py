@@ -99,3 +99,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _file_system(spark, path)
     return fs.exists(p)
+
+
+def replace_file(spark: SparkSession, new: str | None, old: str) -> None:
+    """Put the file ``new`` in the place of ``old`` in one step, or an empty one if it is None.
+
+    Both are given as URIs.
+    """
+    jvm = spark.sparkContext._jvm
+    fs, _ = _file_system(spark, old)
+    target = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(old))
+    if new is None:
+        fs.create(target, True).close()
+        return
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(jvm.org.apache.hadoop.fs.Path(new), target, overwrite)
