@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.operators.sampling import sample_join
 from sensorlake.plans import zones
 from sensorlake.session import checkpoint_dir
 
@@ -98,3 +99,11 @@ def distance_model_training(spark: SparkSession, folder: str) -> DataFrame:
     ml = zones.machinelearning_curated_query(spark, folder).checkpoint()
     _, report = train_distance_model(ml)
     return report
+
+
+def machinelearning_uniform_sample(spark: SparkSession, folder: str, sample_size: int = 10_000, seed: int | None = None) -> DataFrame:
+    """Rows of the machine-learning table for model trials, drawn with replacement without building the table."""
+    z = zones.Zones.from_folder(spark, folder)
+    checkpoint_dir(spark)
+    phones = z.accelerometer_trusted.select("timeStamp", "x", "y", "z")
+    return sample_join(z.steptrainer_trusted, "sensorReadingTime", phones, "timeStamp", sample_size, seed)
