@@ -11,7 +11,7 @@ from __future__ import annotations
 import random
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: A line is cut into this many parts, so that no task adds up all of it.
@@ -20,6 +20,17 @@ PARTS = 16_384
 POSITION = "decimal(38,0)"
 
 
+def _falls_on(starts: DataFrame, points: DataFrame, keys: list[str]) -> DataFrame:
+    """``points`` with ``found`` of the last start at or before each, of those with equal ``keys``.
+
+    Both have a ``place``; ``at`` tells points from starts. Of a start and a
+    point at one place, the start comes first.
+    """
+    line = starts.unionByName(points, allowMissingColumns=True)
+    order = Window.partitionBy(*keys).orderBy("place", F.col("at").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    return line.withColumn("found", F.last("found", ignorenulls=True).over(order)).where("at IS NOT NULL")
+
+
 def items_at(items: DataFrame, points: DataFrame, group: str) -> DataFrame:
     """``points`` with the ``item`` on which each falls, and how far ``into`` it.
 
@@ -27,20 +38,19 @@ def items_at(items: DataFrame, points: DataFrame, group: str) -> DataFrame:
     the length of its weights. ``points`` has group and ``at``, a place on that line from 0.
     """
     items = items.select(group, "item", F.col("weight").cast(POSITION).alias("weight"), F.pmod(F.xxhash64("item"), F.lit(PARTS)).alias("part"))
-    parts = items.groupBy(group, "part").agg(F.sum("weight").cast(POSITION).alias("length"))
-    end = F.sum("length").over(Window.partitionBy(group).orderBy("part"))
-    parts = parts.withColumn("end", end.cast(POSITION)).withColumn("start", (F.col("end") - F.col("length")).cast(POSITION))
-    placed = points.join(parts, group).where("at >= start AND at < end")
-    placed = placed.select(*points.columns, "part", (F.col("at") - F.col("start")).cast(POSITION).alias("place"))
+    parts = items.groupBy(group, "part").agg(F.sum("weight").cast(POSITION).alias("weight"))
+
+    def start(keys: list[str], order: str) -> Column:
+        return (F.sum("weight").over(Window.partitionBy(*keys).orderBy(order)) - F.col("weight")).cast(POSITION).alias("place")
+
+    parts = parts.select(group, start([group], "part"), "part").withColumn("found", F.struct("part", "place")).drop("part")
+    placed = _falls_on(parts, points.withColumn("place", F.col("at").cast(POSITION)), [group])
+    placed = placed.select(*points.columns, "found.part", (F.col("place") - F.col("found.place")).cast(POSITION).alias("place"))
 
     wanted = items.join(placed.select(group, "part").distinct(), [group, "part"], "left_semi")
-    place = F.sum("weight").over(Window.partitionBy(group, "part").orderBy("item")) - F.col("weight")
-    wanted = wanted.select(group, "part", place.cast(POSITION).alias("place"), "item")
-    line = wanted.withColumn("found", F.struct("item", "place")).drop("item").unionByName(placed, allowMissingColumns=True)
-    # Of an item and a point at one place, the item comes first, since the point falls on it.
-    order = Window.partitionBy(group, "part").orderBy("place", F.col("at").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-    line = line.withColumn("found", F.last("found", ignorenulls=True).over(order)).where("at IS NOT NULL")
-    return line.select(*points.columns, "found.item", (F.col("place") - F.col("found.place")).cast(POSITION).alias("into"))
+    wanted = wanted.select(group, "part", start([group, "part"], "item"), "item").withColumn("found", F.struct("item", "place")).drop("item")
+    found = _falls_on(wanted, placed, [group, "part"])
+    return found.select(*points.columns, "found.item", (F.col("place") - F.col("found.place")).cast(POSITION).alias("into"))
 
 
 def sample_join(left: DataFrame, left_key: str, right: DataFrame, right_key: str, size: int, seed: int | None = None) -> DataFrame:

@@ -32,8 +32,8 @@ def consent_periods(customers: DataFrame) -> DataFrame:
         "key", (updated - 1).alias("time"), F.lit(None).cast("long").alias("start"), updated.alias("withdrawn")
     )
     versions = given.unionByName(withdrawn).groupBy("key", "time").agg(F.min("start").alias("start"), F.max("withdrawn").alias("withdrawn"))
-    versions = with_neighbours(versions, ["key"], "time", "withdrawn", VERSION_BLOCK_MS).where("start IS NOT NULL")
-    periods = versions.groupBy("key", F.col("after").alias("end")).agg(F.min("start").alias("start"))
+    versions = with_neighbours(versions, "key", "time", ["withdrawn"], VERSION_BLOCK_MS).where("start IS NOT NULL")
+    periods = versions.groupBy("key", F.col("withdrawn_after").alias("end")).agg(F.min("start").alias("start"))
     # Before an end and after the one before it, consent holds from the earliest start among all later ends.
     latest_first = Window.partitionBy("key").orderBy(F.desc_nulls_first("end"))
     start = F.greatest(F.min("start").over(latest_first), F.lead("end").over(latest_first))
