@@ -9,10 +9,10 @@ stands for one value there. An item's own words need no such proof.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.storage import FILTER_BITS, bit_filter, has_bits, read_table, stored
-from sensorlake.llm.text import WordCodes, mixed
+from sensorlake.llm.text import mixed, text_slices
 
 WIDTH = 5
 LEAST_SHARE = 0.8
+#: Text that is taken apart at once. More would not fit a processor's cache.
+SLICE_BYTES = 1 << 17
 
-#: A stop, a number or a word.
-TOKEN = re.compile(r"[.!?:\n]|\d+(?:[.,]\d+)*|[^\W\d_]+")
-STOPS = frozenset(".!?:\n")
+STOPS = ".!?:\n"
 UNITS = frozenset(
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams pound pounds ounce ounces ton tons ml l liter liters "
     "litre litres second seconds minute minutes hour hours day days week weeks month months year years cent cents dollar dollars "
@@ -38,22 +38,66 @@ NUMBER, NAME, UNIT = 8, 16, 24
 _CAPITAL, _UNIT, _NUMBER = 1, 2, 4
 
 
-class _TokenCodes(WordCodes):
-    """Codes whose lowest bits tell capitalised words, units and numbers; 0 is a stop."""
+_LETTER, _STOP, _DIGIT = 1, 2, 3
+#: Characters from here on, mostly rare ideographs, count as letters.
+_TABLE = 0x20000
+_BASE = 0x9E3779B97F4A7C15
 
-    def code(self, token: str) -> int:
-        if token in STOPS:
-            return 0
-        word = token.lower()
-        return super().code(word) & ~7 | _CAPITAL * (token[0] != word[0]) | _UNIT * (word in UNITS) | _NUMBER * token[0].isdigit()
 
+@cache
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """The kind of every character, and its small letter."""
+    signs = list(map(chr, range(_TABLE)))
+    kinds = [_DIGIT if c.isdecimal() else _LETTER if c.isalnum() else _STOP if c in STOPS else 0 for c in signs]
+    small = [ord(low) if len(low := c.lower()) == 1 else ord(c) for c in signs]
+    return np.array([*kinds, _LETTER], np.uint8), np.array([*small, _TABLE], np.uint32)
 
-def template(tokens: list[str], codes: WordCodes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def _word_codes(signs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the characters from each start to its end, from one running sum over all characters."""
+
+    def powers(base: int) -> np.ndarray:
+        return np.cumprod(np.full(len(signs), base, np.uint64))
+
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(signs.astype(np.uint64) * powers(_BASE))])
+    return mixed((sums[ends] - sums[starts]) * powers(pow(_BASE, -1, 2**64))[starts]) & ~np.uint64(7)
+
+
+@cache
+def _unit_codes() -> np.ndarray:
+    signs = np.frombuffer(" ".join(UNITS).encode("utf-32-le"), np.uint32)
+    gaps = np.flatnonzero(signs == ord(" "))
+    return _word_codes(signs, np.concatenate([[0], gaps + 1]), np.append(gaps, len(signs)))
+
+
+def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The codes of all words, numbers and stops of some texts, and where each starts and ends in the texts joined by newlines.
+
+    A code's lowest bits tell capitalised words, units and numbers; 0 is a stop. A newline
+    comes before each text, so that its first word follows no other text.
+    """
+    signs = np.frombuffer("\n".join(["", *texts]).encode("utf-32-le"), np.uint32)
+    kinds, small = _characters()
+    kind = kinds[np.minimum(signs, _TABLE)]
+    low = np.where(signs < _TABLE, small[np.minimum(signs, _TABLE)], signs)
+    # A point or comma between digits belongs to the number.
+    inner = np.flatnonzero((kind[:-2] == _DIGIT) & (kind[2:] == _DIGIT) & np.isin(signs[1:-1], [ord("."), ord(",")])) + 1
+    kind[inner] = _DIGIT
+    changes = np.flatnonzero(np.diff(kind)) + 1
+    starts, ends = np.concatenate([[0], changes]), np.append(changes, len(signs))
+    held = kind[starts] > 0
+    starts, ends = starts[held], ends[held]
+    codes, kind = _word_codes(low, starts, ends), kind[starts]
+    codes |= (_CAPITAL * (low[starts] != signs[starts]) | _UNIT * np.isin(codes, _unit_codes()) | _NUMBER * (kind == _DIGIT)).astype(np.uint64)
+    codes[kind == _STOP] = 0
+    return codes, starts, ends
+
+
+def template(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens' codes with placeholders and without, and which of the tokens these are (stops are left out).
 
     A name is a capitalised word that doesn't follow a stop; a unit follows a number.
     """
-    raw = np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens))
     before = np.concatenate([np.zeros(1, np.uint64), raw[:-1]])[: len(raw)]
     plain = raw & ~np.uint64(7)
     out = plain.copy()
@@ -72,7 +116,7 @@ def _hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _forms(words: np.ndarray, plain: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+def _forms(words: np.ndarray, plain: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
     """The forms in which windows are matched: where these start, and their codes by place.
 
     Capitals don't prove a name: a text may be in upper or lower case, or a
@@ -80,7 +124,6 @@ def _forms(words: np.ndarray, plain: np.ndarray) -> Iterator[tuple[np.ndarray, l
     matched with all of them, or only the first word, as they are.
     Placeholders alone say nothing, so a window without other words is matched by its values.
     """
-    width = min(WIDTH, len(words))
     across = lambda codes: [codes[i : len(codes) - width + 1 + i] for i in range(width)]
     names = words == NAME
     named = np.where(names, plain, words)
@@ -98,6 +141,47 @@ def _forms(words: np.ndarray, plain: np.ndarray) -> Iterator[tuple[np.ndarray, l
             yield starts, [(rest if i else start)[starts + i] for i in range(width)]
 
 
+def _wanted_windows(ids: np.ndarray, texts: list[str], wanted: Callable, width: int | None = None) -> dict[str, list]:
+    """Columns of ``WINDOWS`` for the wanted windows of some texts, which are taken apart together.
+
+    Texts of fewer than five words follow one by one, each as a window of its own ``width``.
+    """
+    codes, begins, ends = tokens(texts)
+    words, plain, places = template(codes)
+    begins, ends = begins[places], ends[places]
+    joined = np.cumsum([1, *[len(text) + 1 for text in texts]])
+    owner = np.searchsorted(joined, begins, "right") - 1
+    begins, ends = begins - joined[owner], ends - joined[owner]
+    counts = np.bincount(owner, minlength=len(texts))
+    first = np.cumsum(counts) - counts
+    rows: dict[str, list] = {name: [] for name in WINDOW_TYPES.names}
+    for starts, columns in _forms(words, plain, width or WIDTH) if len(words) >= (width or WIDTH) else ():
+        hashes = _hashes(columns)
+        met = np.flatnonzero(wanted(hashes) & (owner[starts] == owner[starts + len(columns) - 1]))
+        if not len(met):
+            continue
+        own = starts[met]
+        text = owner[own]
+        # Texts that share an id keep their windows apart.
+        base = {i: crc32(texts[i].encode()) << 31 for i in np.unique(text).tolist()}
+        slots = np.array([column[met] <= UNIT for column in columns]).T
+        rows["id"] += ids[text].tolist()
+        rows["window"] += [base[i] + at for i, at in zip(text.tolist(), (own - first[text]).tolist())]
+        rows["hash"] += hashes[met].view(np.int64).tolist()
+        rows["plain"] += _hashes(plain[own + i] for i in range(len(columns))).view(np.int64).tolist()
+        rows["worded"] += np.logical_or.reduce([words[own + i] > UNIT for i in range(len(columns))]).tolist()
+        rows["slots"] += [
+            [texts[i][begins[k + j] : ends[k + j]].lower() for j in np.flatnonzero(held)] for i, k, held in zip(text.tolist(), own, slots)
+        ]
+        rows["windows"] += (counts[text] - len(columns) + 1).tolist()
+    if width is None:
+        for i in np.flatnonzero((counts > 0) & (counts < WIDTH)).tolist():
+            short = _wanted_windows(ids[i : i + 1], texts[i : i + 1], wanted, int(counts[i]))
+            for name in rows:
+                rows[name] += short[name]
+    return rows
+
+
 def _windows(wanted: Callable[[np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Makes rows of the texts' windows whose hash is wanted.
 
@@ -106,32 +190,12 @@ def _windows(wanted: Callable[[np.ndarray], np.ndarray]) -> Callable[[Iterator[p
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = _TokenCodes()
         for batch in batches:
-            rows: dict[str, list] = {name: [] for name in WINDOW_TYPES.names}
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                text = text.as_py()
-                tokens = TOKEN.findall(text)
-                words, plain, places = template(tokens, codes)
-                if not len(words):
-                    continue
-                for starts, columns in _forms(words, plain):
-                    hashes = _hashes(columns)
-                    met = np.flatnonzero(wanted(hashes))
-                    if not len(met):
-                        continue
-                    # Texts that share an id keep their windows apart.
-                    base = crc32(text.encode()) << 31
-                    own = starts[met]
-                    slots = np.array([column[met] <= UNIT for column in columns]).T
-                    rows["id"] += [doc_id.as_py()] * len(met)
-                    rows["window"] += (own + base).tolist()
-                    rows["hash"] += hashes[met].view(np.int64).tolist()
-                    rows["plain"] += _hashes(plain[own + i] for i in range(len(columns))).view(np.int64).tolist()
-                    rows["worded"] += np.logical_or.reduce([words[own + i] > UNIT for i in range(len(columns))]).tolist()
-                    rows["slots"] += [[tokens[places[k + i]].lower() for i in np.flatnonzero(held)] for k, held in zip(own, slots)]
-                    rows["windows"] += [len(words) - len(columns) + 1] * len(met)
-            yield pa.RecordBatch.from_pydict(rows, WINDOW_TYPES)
+            ids, at = batch.column(0).to_numpy(), 0
+            for texts in text_slices(batch.column(1), SLICE_BYTES):
+                rows = _wanted_windows(ids[at : at + len(texts)], texts.to_pylist(), wanted)
+                yield pa.RecordBatch.from_pydict(rows, WINDOW_TYPES)
+                at += len(texts)
 
     return run
 
