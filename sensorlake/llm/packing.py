@@ -15,12 +15,14 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sensorlake.llm.storage import read_table, stored
 
@@ -62,10 +64,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = fast_tokenizer(definition.value)
+        complete = cache(lambda: Tokenizer.from_str(definition.value))
+
+        def encoded(text: str) -> np.ndarray:
+            try:
+                return tokenizer.encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # many thousands of blanks in a row are too much for its pattern
+                return np.array(complete().encode(text, add_special_tokens=False).ids)
+
         for batch in batches:
             rows: list[list] = [[], [], [], [], []]
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = np.append(tokenizer.encode_to_numpy(text.as_py(), allowed_special="all"), END_ID).astype("<u4")
+                ids = np.append(encoded(text.as_py()), END_ID).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 for piece, start in enumerate((0, *range(first, len(ids), capacity))):
                     own = ids[start : start + capacity if piece else first]

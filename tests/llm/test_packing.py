@@ -74,3 +74,13 @@ def test_odd_rows(spark):
     assert len({(r.sequence_id, r.offset) for r in packed}) == len(packed)
     assert sorted(r.length for r in packed if r.doc_id != 3) == [1, 1, 2, 2]
     assert pack_pieces(token_pieces(docs.limit(0), FILE)).count() == 0
+
+
+def test_very_long_runs_of_one_kind(spark):
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "x" * 1_000_000, "!?" * 500_000]
+    pieces = token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), FILE)
+    ids = {}
+    for row in pieces.orderBy("doc_id", "piece").collect():
+        ids[row.doc_id] = ids.get(row.doc_id, []) + np.frombuffer(row.ids, "<u4").tolist()
+    complete = Tokenizer.from_file(FILE)
+    assert ids == {i: [*complete.encode(text, add_special_tokens=False).ids, 0] for i, text in enumerate(texts)}
