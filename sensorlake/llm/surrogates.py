@@ -62,6 +62,10 @@ ENTITY = "|".join(f"(?:{pattern})" for _, pattern in KINDS)
 #: What a line with an entity must have: quick to find, it spares most lines the search.
 HINT = rf"[0-9@=:]|{KINDS[-2][1]}|(?<!\p{{L}}){_TITLE}"
 LATIN, CYRILLIC = "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя"
+#: Vowels and the other letters that surnames are made of.
+LATIN_SOUNDS, CYRILLIC_SOUNDS = ("aeiou", "bdfgklmnprstv"), ("аеиоуя", "бвгдзклмнпрст")
+#: After so many refused draws a surrogate gets longer by a letter each time, as all of its length may be taken.
+SAME_LENGTH_DRAWS = 4
 _SECRET = r"^\w+ *[=:] *[\"']?"
 
 
@@ -108,7 +112,8 @@ def surrogates(entities: Column, draw: Callable[[Column], Column], key: str) ->
     e-mail address's last label, the marker of an access key and what names a secret.
     """
     # Each step's results are fields of the next one's input, so they are computed once per entity.
-    known = F.transform(entities, lambda e: F.struct(e.alias("entity"), entity_kind(e).alias("kind"), draw(e).cast("string").alias("draw")))
+    drawn = F.transform(entities, lambda e: F.struct(e.alias("entity"), entity_kind(e).alias("kind"), draw(e).alias("draw")))
+    known = F.transform(drawn, lambda x: F.struct(_grown(x).alias("entity"), x.kind.alias("kind"), x.draw.cast("string").alias("draw")))
     seeded = F.transform(
         known,
         lambda x: F.struct(
@@ -132,6 +137,12 @@ def surrogates(entities: Column, draw: Callable[[Column], Column], key: str) ->
     )
 
 
+def _grown(x: Column) -> Column:
+    """The entity with room for more different surrogates, where draw after draw was refused."""
+    more = F.repeat(F.lit("a"), F.greatest(F.lit(0), x.draw - SAME_LENGTH_DRAWS))
+    return F.when(x.kind == "email", F.concat(more, x.entity)).when(x.kind.isin("surname", "secret"), F.concat(x.entity, more)).otherwise(x.entity)
+
+
 def _number(seed: Column, at: Column, chars: int) -> Column:
     return F.conv(F.substring(seed, at, F.lit(chars)), 16, 10).cast("int")
 
@@ -143,6 +154,7 @@ def _swapped(x: Column, char: Column, at: Column) -> Column:
     drawn = _number(x.seed, place % 42 * 3 + 1, 3)
     return (
         F.when((place < x.fixed_end) | (place >= x.fixed_start), char)
+        .when(x.kind == "surname", _sound(char, drawn))
         .when(char.rlike("[0-9]"), (drawn % 10).cast("string"))
         .when(char.rlike("[a-z]"), F.char(drawn % x.letters + 97))
         .when(char.rlike("[A-Z]"), F.char(drawn % x.letters + 65))
@@ -152,6 +164,15 @@ def _swapped(x: Column, char: Column, at: Column) -> Column:
     )
 
 
+def _sound(char: Column, drawn: Column) -> Column:
+    """A vowel for a vowel and a consonant for a consonant, so that a surname can be read."""
+    latin, cyrillic = (
+        F.when(F.lower(char).rlike(f"[{vowels}]"), _letter(char, vowels, drawn)).otherwise(_letter(char, consonants, drawn))
+        for vowels, consonants in (LATIN_SOUNDS, CYRILLIC_SOUNDS)
+    )
+    return F.when(char.rlike(r"\p{IsCyrillic}"), cyrillic).when(char.rlike(r"\p{L}"), latin).otherwise(char)
+
+
 def _letter(char: Column, alphabet: str, drawn: Column) -> Column:
     letter = F.substring(F.lit(alphabet), drawn % len(alphabet) + 1, F.lit(1))
     return F.when(char.rlike(r"\p{Lu}"), F.upper(letter)).otherwise(letter)
@@ -179,7 +200,8 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     """``docs`` with surrogates for personal data in the texts, and n_replaced.
 
     Distinct entities keep distinct surrogates over the whole table, none of
-    which is a real entity of it. All other columns and the rest of each text stay as
+    which is a real entity of it. Given names are the exception: they change places within
+    a fixed list, so a name put in for one person can be another's own. All other columns and the rest of each text stay as
     they are; a null text stays null with n_replaced 0. Whoever has ``key`` can
     repeat the replacement, so keep it secret.
     """
