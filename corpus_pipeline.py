@@ -36,15 +36,24 @@ def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the lines that an earlier one holds. n_chars follows the new text."""
-    kept = drop_repeated_lines(docs).select(docs.columns)
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, without the lines that an earlier one holds. n_chars, if there is one, follows the new text."""
+    others = F.struct(F.lit(0).alias("text"), *[c for c in docs.columns if c != "text"]).alias("others")
+    kept = drop_repeated_lines(docs.select("doc_id", "text", others))
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return kept.select(*[new.get(c, F.col(f"others.`{c}`")) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, that with the smallest id."""
-    gone = stored(near_duplicates(docs).where(~F.col("kept")).select("doc_id"), "near-duplicates")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near-duplicates, that with the smallest id. Equal rows count as one."""
+    groups = stored(near_duplicates(docs).select("doc_id", "kept"), "near-duplicates")
+    dropped = groups.where(~F.col("kept")).select("doc_id")
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("repeated"))
+    # Only rows that share their id can be equal, so only these are moved to be compared.
+    again = F.col("doc_id").eqNullSafe(F.col("repeated"))
+    left = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return left.join(repeated, again, "left_anti").union(left.join(repeated, again, "left_semi").distinct())
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
