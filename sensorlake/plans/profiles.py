@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.columns import epoch_ms_day
 from sensorlake.operators import joins
 from sensorlake.plans import zones
+from sensorlake.session import checkpoint_dir
 from sensorlake.sources.landing import Landing
 
 FEATURES = ("distanceFromObject", "x", "y", "z")
@@ -89,7 +90,7 @@ def _moments(df: DataFrame, time_col: str, cols: tuple[str, ...], prefix: str) -
         aggs += [
             F.count(c).alias(f"{c}__n"),
             F.sum(v).alias(f"{c}__s"),
-            F.sum(v * v).alias(f"{c}__q"),
+            F.var_pop(v).alias(f"{c}__v"),
             F.min(v).alias(f"{c}__min"),
             F.max(v).alias(f"{c}__max"),
         ]
@@ -99,14 +100,21 @@ def _moments(df: DataFrame, time_col: str, cols: tuple[str, ...], prefix: str) -
 def feature_profile_from_sides(step: DataFrame, accel: DataFrame) -> DataFrame:
     s = _moments(step, "sensorReadingTime", ("distanceFromObject",), "s_")
     a = _moments(accel, "timeStamp", ("x", "y", "z"), "a_")
-    per_time = s.join(a, s["s_t"] == a["a_t"], "inner")
+    checkpoint_dir(step.sparkSession)
+    per_time = s.join(a, s["s_t"] == a["a_t"], "inner").checkpoint()
+    weights = {"distanceFromObject": "a_rows", "x": "s_rows", "y": "s_rows", "z": "s_rows"}
+    # Deviations are taken from the mean of all rows, which has to be known first:
+    # the difference of large sums of squares would lose them.
+    shares = [F.try_divide(F.sum(F.col(f"{f}__s") * F.col(w)), F.sum(F.col(f"{f}__n") * F.col(w))).alias(f) for f, w in weights.items()]
+    means = per_time.agg(*shares).first()
     aggs = [F.sum(F.col("s_rows") * F.col("a_rows")).alias("row_count")]
-    for feature, weight in (("distanceFromObject", "a_rows"), ("x", "s_rows"), ("y", "s_rows"), ("z", "s_rows")):
-        w = F.col(weight)
+    for feature, weight in weights.items():
+        w, n = F.col(weight), F.col(f"{feature}__n")
+        squares = F.col(f"{feature}__v") + F.pow(F.col(f"{feature}__s") / n - F.lit(means[feature]).cast("double"), 2)
         aggs += [
             F.sum(F.col(f"{feature}__n") * w).alias(f"{feature}__n"),
             F.sum(F.col(f"{feature}__s") * w).alias(f"{feature}__s"),
-            F.sum(F.col(f"{feature}__q") * w).alias(f"{feature}__q"),
+            F.sum(F.when(n > 0, squares * n * w)).alias(f"{feature}__q"),
             F.min(F.col(f"{feature}__min")).alias(f"{feature}__min"),
             F.max(F.col(f"{feature}__max")).alias(f"{feature}__max"),
         ]
@@ -116,7 +124,7 @@ def feature_profile_from_sides(step: DataFrame, accel: DataFrame) -> DataFrame:
         n = F.coalesce(F.col(f"{feature}__n"), F.lit(0)).cast("long")
         total = F.col(f"{feature}__s")
         mean = F.when(n > 0, total / n)
-        var = F.when(n > 1, F.greatest(F.lit(0.0), (F.col(f"{feature}__q") - total * total / n) / (n - 1)))
+        var = F.when(n > 1, F.col(f"{feature}__q") / (n - 1))
         rows.append(
             F.struct(
                 F.lit(feature).alias("feature"),

@@ -113,3 +113,11 @@ def test_quantiles_are_exact(spark, scale):
             continue
         want = tuple(values[max(1, math.ceil(p * len(values))) - 1] for p in profiles.QUARTILES)
         assert got[feature] == want, feature
+
+
+def test_spread_of_large_close_values(spark):
+    steps = spark.createDataFrame([(t, 2_000_000_000 + t % 2) for t in range(4)], "sensorReadingTime long, distanceFromObject int")
+    phones = spark.createDataFrame([(t, 1.0, None, float(t)) for t in range(4)], "timeStamp long, x float, y float, z float")
+    rows = {r.feature: r for r in profiles.feature_profile_from_sides(steps, phones).collect()}
+    assert rows["distanceFromObject"].stddev_value == pytest.approx(3**-0.5)
+    assert rows["x"].stddev_value == 0 and rows["y"].stddev_value is None and rows["z"].stddev_value == pytest.approx((5 / 3) ** 0.5)
