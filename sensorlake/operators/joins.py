@@ -91,8 +91,9 @@ def join_unique(left: DataFrame, left_key: str, right: DataFrame, right_key: str
     """Join ``left`` to ``right`` whose ``right_key`` is unique, salting hot keys.
 
     ``how`` is ``inner``, ``left_semi`` or ``left_anti``. Left rows of a hot
-    key get a salt from their contents (``0 .. buckets-1``), which a repeated task
-    computes alike; the key's
+    key get a salt (``0 .. buckets-1``) from their contents and their input partition. A repeated
+    task computes it alike, whatever the order of its rows, and equal rows
+    of different partitions are spread too. The key's
     single right row is replicated once per salt; all other keys use salt 0.
     The join on ``(key, salt)`` returns exactly what the plain join returns;
     without hot keys it is the plain join. Left columns are reachable as
@@ -109,7 +110,7 @@ def join_unique(left: DataFrame, left_key: str, right: DataFrame, right_key: str
     lhs = lhs.select(
         *[F.col(f"__lraw.`{c}`").alias(c) for c in left.columns],
         F.when(F.col("__h.buckets").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64(*[F.col(f"__lraw.`{c}`") for c in left.columns]), F.col("__h.buckets")))
+        .otherwise(F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(f"__lraw.`{c}`") for c in left.columns]), F.col("__h.buckets")))
         .cast("int")
         .alias(_SALT),
     ).alias("__l")

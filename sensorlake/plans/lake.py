@@ -76,6 +76,63 @@ def lake_end_to_end(spark: SparkSession, folder: str, lake_root: str | None = No
     return run_zone_jobs(spark, Landing.from_folder(spark, folder), root, database)
 
 
+def _zone_from_landing(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One zone job over the landing tables in ``folder``: its table stored in a new lake, registered and read back."""
+    rows = zones.Zones.from_folder(spark, folder).table(name)
+    return _store_zone(spark, name, rows, scratch_path(spark, "lake"), "sensorlake_zones")
+
+
+def customer_trusted(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the records of customers who agreed to research use."""
+    return _zone_from_landing(spark, folder, "customer_trusted")
+
+
+def accelerometer_trusted(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the phone readings of consenting customers."""
+    return _zone_from_landing(spark, folder, "accelerometer_trusted")
+
+
+def customer_curated(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the distinct records of consenting customers with readings."""
+    return _zone_from_landing(spark, folder, "customer_curated")
+
+
+def steptrainer_trusted(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the readings of curated customers' devices."""
+    return _zone_from_landing(spark, folder, "steptrainer_trusted")
+
+
+def machinelearning_curated(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the device and phone readings paired by time."""
+    return _zone_from_landing(spark, folder, "machinelearning_curated")
+
+
+def _ingest_lines(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    """Add the raw lines of one source to a new lake: good ones to its landing table, bad ones to the quarantine.
+
+    Returns the typed rows with the file and number of their lines.
+    """
+    root = scratch_path(spark, "lake")
+    database, table, schema = f"sensorlake_{root.rsplit('-', 1)[1]}", schemas.LANDING_TABLES[source], schemas.LANDING_SCHEMAS[source]
+    classified = json_lines.classify_source(landing_records(spark, folder), source).checkpoint()
+    good, bad = json_lines.good_rows(classified, schema), json_lines.bad_lines(classified)
+    catalog.write_json_table(spark, good.select(schema.fieldNames()), database, table, f"{root}/{table}", mode="append")
+    catalog.write_json_table(spark, bad, database, QUARANTINE_TABLE, f"{root}/{QUARANTINE_TABLE}", mode="append")
+    return good
+
+
+def customer_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest_lines(spark, folder, "customer")
+
+
+def accelerometer_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest_lines(spark, folder, "accelerometer")
+
+
+def steptrainer_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest_lines(spark, folder, "steptrainer")
+
+
 def ingest_raw(spark: SparkSession, records: DataFrame, lake_root: str, database: str) -> Landing:
     """Parse raw lines into stored landing tables and a stored quarantine.
 

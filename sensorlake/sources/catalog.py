@@ -16,6 +16,7 @@ any query by name matches keys in any case and fails at a malformed record.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 
 from sensorlake import schemas
 from sensorlake.sources import json_lines
-from sensorlake.sources.files import bare_path
+from sensorlake.sources.files import bare_path, path_exists
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -118,6 +119,11 @@ def write_json_table(
     ``partition_by`` names columns to lay the files out by (``col=value``
     folders), which readers filtering on them prune. Returns the table as read
     back by name with its registered schema.
+
+    An overwrite never touches the files it replaces. If ``location`` is taken, new rows go
+    to a new folder beside it, and the table moves there once they are complete.
+    So a failed run leaves the old table as it was. Remove folders that no
+    table uses any more when nobody reads them.
     """
     if mode not in ("overwrite", "append", "replace_partitions"):
         raise ValueError(f"mode must be overwrite, append or replace_partitions, not {mode!r}")
@@ -130,8 +136,8 @@ def write_json_table(
         if new and mode == "append":
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in new)
             spark.sql(f"ALTER TABLE {full} ADD COLUMNS ({cols})")
-        if mode == "overwrite":
-            spark.sql(f"DROP TABLE {full}")
+    if mode == "overwrite":
+        return _store_version(spark, df, database, name, location, partition_by)
     if not spark.catalog.tableExists(f"{database}.{name}"):
         if partition_by:
             df.limit(0).write.mode("overwrite").format("json").partitionBy(*partition_by).option(
@@ -139,12 +145,6 @@ def write_json_table(
             ).saveAsTable(full)
         else:
             register_json_table(spark, database, name, df.schema, location)
-        if mode == "overwrite":
-            df.write.mode("overwrite").partitionBy(*partition_by).json(location)
-            if partition_by:
-                spark.sql(f"MSCK REPAIR TABLE {full}")
-            spark.catalog.refreshTable(full)
-            return spark.table(full)
     target = spark.table(full).schema
     # Names are matched as the catalog matches them, whatever their case.
     given = {c.lower(): c for c in df.columns}
@@ -162,6 +162,32 @@ def write_json_table(
     return spark.table(full)
 
 
+def _store_version(spark: SparkSession, df: DataFrame, database: str, name: str, location: str, partition_by: tuple[str, ...]) -> DataFrame:
+    """Write the rows of ``df`` in full, then let the table ``database.name`` consist of them."""
+    if path_exists(spark, location):
+        location = f"{location.rstrip('/')}-{uuid.uuid4().hex[:12]}"
+    df.write.partitionBy(*partition_by).json(location)
+    full = f"{_check(database)}.{_check(name)}"
+    known = spark.catalog.tableExists(f"{database}.{name}")
+    if known and not partition_by and schemas.ddl(spark.table(full).schema) == schemas.ddl(df.schema):
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+    else:
+        _register_version(spark, full, df.schema, location, partition_by)
+    spark.catalog.refreshTable(full)
+    return spark.table(full)
+
+
+def _register_version(spark: SparkSession, full: str, schema: T.StructType, location: str, partition_by: tuple[str, ...]) -> None:
+    """Let the table ``full`` consist of the files in ``location``, whatever it was before."""
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    layout = f"PARTITIONED BY ({', '.join(map(_check, partition_by))})" if partition_by else ""
+    spark.sql(
+        f"CREATE TABLE {full} ({schemas.ddl(schema)}) USING json {layout} LOCATION '{location}' TBLPROPERTIES ('classification' = 'json')"
+    )
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {full}")
+
+
 def move_table(spark: SparkSession, rows: DataFrame, database: str, name: str, location: str, partition_by: tuple[str, ...]) -> DataFrame:
     """Replace the rows of a stored table by ``rows``, which may be read from that table.
 
@@ -169,11 +195,5 @@ def move_table(spark: SparkSession, rows: DataFrame, database: str, name: str, l
     registered there. The old folder stays, so a table lost to a crash between
     dropping and creating its catalog entry can be registered over it again.
     """
-    full = f"{_check(database)}.{_check(name)}"
-    schema = spark.table(full).schema
-    rows.select(schema.fieldNames()).write.partitionBy(*partition_by).json(location)
-    spark.sql(f"DROP TABLE {full}")
-    columns = ", ".join(map(_check, partition_by))
-    spark.sql(f"CREATE TABLE {full} ({schemas.ddl(schema)}) USING json PARTITIONED BY ({columns}) LOCATION '{location}'")
-    spark.sql(f"MSCK REPAIR TABLE {full}")
-    return spark.table(full)
+    schema = spark.table(f"{_check(database)}.{_check(name)}").schema
+    return _store_version(spark, rows.select(schema.fieldNames()), database, name, location, partition_by)

@@ -78,21 +78,37 @@ def _typed(i: int, field: T.StructField, null_texts: tuple[str, ...] = ()) -> tu
     return value, f"({absent} OR {value} IS NOT NULL)"
 
 
+_DECLARED = sorted({f.name.lower() for schema in schemas.LANDING_SCHEMAS.values() for f in schema.fields})
+
+
 def _parse(body: str) -> list[Step]:
     """Parse each line once.
 
-    ``__obj`` is the line as ``map<string, variant>`` (null unless it is a
-    JSON object without exact duplicate keys); ``__keys`` its keys, or, when
-    the variant parser rejected the line, the keys ``json_object_keys`` finds
-    (which include exact duplicates); ``__lkeys`` the lower-cased keys.
+    ``__lkeys`` are the lower-cased keys of the line's object, repeated ones
+    included, or null if the line is no JSON object. ``__obj`` maps keys to
+    variants, and ``__names`` are its lower-cased keys.
+
+    The variant parser rejects some valid JSON, such as repeated keys within a value.
+    Such values are of no interest under other keys than the declared ones,
+    so a rejected line is parsed again with these alone. No parser takes numbers of over a thousand
+    digits. They fit no declared column, and neither does the empty object put in their place.
     """
+    number = r"(?<=[:,\[\s])-?[0-9]{1000,}(?=\s*[,}\]])"
+    # As a match of a wildcard, a value keeps its quotes.
+    value = "coalesce(get_json_object(concat('[', __text, ']'), concat(\"$[*]['\", k, \"']\")), 'null')"
+    declared = f"filter(__keys, k -> lower(k) IN ({', '.join(map(repr, _DECLARED))}))"
+    rest = f"concat('{{', array_join(transform({declared}, k -> concat('\"', k, '\":', {value})), ','), '}}')"
+    parsed = "try_variant_get(try_parse_json({}), '$', 'map<string,variant>')"
     return [
+        {"__text": f"CASE WHEN length(`{body}`) > 1000 THEN regexp_replace(`{body}`, r'{number}', '{{}}') ELSE `{body}` END"},
         # Both parsers stop at the end of the first value. As the first of two
         # elements of an array, a line with anything after its object is invalid.
-        {"__alone": f"json_array_length(concat('[', `{body}`, ',0]')) = 2"},
-        {"__obj": f"CASE WHEN __alone THEN try_variant_get(try_parse_json(`{body}`), '$', 'map<string,variant>') END"},
-        {"__keys": f"CASE WHEN __alone THEN coalesce(map_keys(__obj), json_object_keys(`{body}`)) END"},
+        {"__alone": "json_array_length(concat('[', __text, ',0]')) = 2"},
+        {"__whole": f"CASE WHEN __alone THEN {parsed.format('__text')} END"},
+        {"__keys": "CASE WHEN __alone THEN coalesce(map_keys(__whole), json_object_keys(__text)) END"},
         {"__lkeys": "transform(__keys, k -> lower(k))"},
+        {"__obj": f"CASE WHEN __whole IS NULL AND __keys IS NOT NULL THEN {parsed.format(rest)} ELSE __whole END"},
+        {"__names": "transform(map_keys(__obj), k -> lower(k))"},
     ]
 
 
@@ -101,7 +117,7 @@ def _stage_values(schema: T.StructType, guard: str = "true") -> list[Step]:
     values, texts = {}, {}
     for i, field in enumerate(schema.fields):
         v, t, s = _col_names(i)
-        position = f"CAST(array_position(__lkeys, '{field.name.lower()}') - 1 AS INT)"
+        position = f"CAST(array_position(__names, '{field.name.lower()}') - 1 AS INT)"
         values[v] = f"CASE WHEN {guard} THEN get(map_values(__obj), {position}) END"
         texts |= {t: f"schema_of_variant({v})", s: f"try_variant_get({v}, '$', 'string')"}
     return [values, texts]
@@ -202,7 +218,7 @@ def line_status(records: DataFrame, body: str = "body") -> DataFrame:
     by_source = " ".join(f"WHEN source = '{s}' THEN __reason_{s}" for s in schemas.LANDING_SCHEMAS)
     reason = {REASON: f"CASE WHEN {_is_blank(body)} THEN NULL {by_source} ELSE 'unknown_source' END"}
     out = _add(out, [reason, _status(body)])
-    return evaluate_once(out.drop("__alone", "__obj", "__keys", "__lkeys", *[f"__reason_{s}" for s in schemas.LANDING_SCHEMAS]))
+    return evaluate_once(out.drop("__text", "__alone", "__whole", "__obj", "__keys", "__lkeys", "__names", *[f"__reason_{s}" for s in schemas.LANDING_SCHEMAS]))
 
 
 def good_rows(classified: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import types as T
 
 from sensorlake import schemas
-from sensorlake.plans import ingest
+from sensorlake.plans import ingest, lake
 from sensorlake.sources import json_lines
 from tests import golden
 from tests.oracle import data_dir
@@ -92,7 +92,7 @@ def test_ingest_matches_python_parser(spark, scale, source):
     folder = data_dir(scale)
     rows = duckdb.sql(f"SELECT source, file_path, line_no, body FROM '{folder}/landing_records.parquet'").fetchall()
     good, bad = _expected(rows, source)
-    got = Counter(tuple(r) for r in getattr(ingest, f"{source}_landing_ingest")(spark, folder).collect())
+    got = Counter(tuple(r) for r in getattr(lake, f"{source}_landing_ingest")(spark, folder).collect())
     got_bad = Counter(tuple(r) for r in ingest.landing_bad_lines(spark, folder).where(f"source = '{source}'").collect())
     assert got == good
     assert got_bad == bad
@@ -147,7 +147,7 @@ def test_file_summary_laws(spark):
     assert all(r.blank_lines + r.bad_lines + r.good_lines == r.line_count for r in summary)
     for source in schemas.LANDING_SCHEMAS:
         good = sum(r.good_lines for r in summary if r.source == source)
-        assert good == getattr(ingest, f"{source}_landing_ingest")(spark, folder).count()
+        assert good == getattr(lake, f"{source}_landing_ingest")(spark, folder).count()
 
 
 def test_strict_load_fails_naming_a_bad_line(spark):
@@ -201,3 +201,19 @@ def test_a_line_is_one_object(spark, body, reason):
     # Damaged lines made up for the test.
     lines = spark.createDataFrame([(body,)], "body string")
     assert json_lines.classify_lines(lines, schemas.ACCELEROMETER_LANDING).first().reason == reason
+
+
+def test_ignored_values_may_be_any_json(spark):
+    digits = "9" * 1_200
+    good = [
+        '{"user":"a","timeStamp":1,"note":{"k":1,"k":2}}',
+        f'{{"user":"a","TIMESTAMP":"1","z.z":[{digits}, "x\\"y"]}}',
+        f'{{"note":{digits},"user":"q\\"\\u00e9","x":1.5,"y":null}}',
+        '{"a":{"user":{"k":1,"k":2}}}',
+    ]
+    bad = [f'{{"user":"a","timeStamp":{digits}}}', '{"user":7,"note":{"k":1,"k":2}}', '{"user":{"k":1,"k":2}}', '{"user":"a","USER":"b","note":{"k":1,"k":2}}', '{"note":{"k":1,"k":2}']
+    records = golden.records_frame(spark, {"accelerometer": good + bad})
+    rows = [tuple(r)[2:] for r in ingest.ingest_source(records, "accelerometer").orderBy("line_no").collect()]
+    assert rows == [("a", 1, None, None, None), ("a", 1, None, None, None), ('q"é', None, 1.5, None, None), (None,) * 5]
+    summary = ingest.file_summary(records).first()
+    assert (summary.good_lines, summary.bad_lines) == (4, 5)

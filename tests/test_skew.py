@@ -99,3 +99,15 @@ def test_emails_on_one_serial_are_spread(spark, skew_conf):
     sized = joins.join_unique(labels, "label", sizes, "group_id", "inner")
     per_task = [r["count"] for r in sized.groupBy(F.spark_partition_id().alias("p")).count().collect()]
     assert sum(per_task) == 20_000 and max(per_task) < 10_000
+
+
+def test_equal_rows_of_a_hot_key_are_spread(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        # Half of the rows are equal, as from a device with a stuck clock.
+        rows = spark.range(0, 100_000, 1, 64).select(F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("k"))
+        kept = joins.join_unique(rows, "k", rows.distinct().withColumnRenamed("k", "r"), "r", "inner")
+        per_task = [r["count"] for r in kept.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+        assert sum(per_task) == 100_000 and max(per_task) < 40_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
