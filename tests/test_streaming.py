@@ -1,11 +1,13 @@
 """Incremental loads: restarts, reruns without new files, late files and replayed batches."""
 
+import glob
 import os
 import time
 
 import pytest
 from pyspark.sql import types as T
 
+from sensorlake import schemas
 from sensorlake.plans import zones
 from sensorlake.streaming import sinks
 from sensorlake.streaming.incremental import AccelerometerTrustedLoad, CustomerTrustedLoad, Paths
@@ -124,6 +126,37 @@ def test_lake_refresh_admits_readings_of_a_late_customer(spark, scratch_dir):
     assert job().run().count() == 5
 
 
+class CrashingRefresh(LakeRefresh):
+    """Crashes after each batch's writes, before the batch is committed."""
+
+    def process_batch(self, lines, batch_id):
+        super().process_batch(lines, batch_id)
+        raise RuntimeError("simulated crash after writing")
+
+
+def test_readings_of_known_customers_are_appended(spark, scratch_dir):
+    landing, zone = os.path.join(scratch_dir, "in"), zones.Zones(golden.landing(spark))
+
+    def job(kind=LakeRefresh):
+        return kind(spark, landing, os.path.join(scratch_dir, "lake"), os.path.join(scratch_dir, "ck"), max_files_per_trigger=1)
+
+    deliver(landing, "customer", "c.json", golden.CUSTOMER_LINES)
+    job().run()
+    first = set(glob.glob(f"{scratch_dir}/lake/*/batch_id=0/part*"))
+    phones, steps = golden.ACCELEROMETER_LINES, golden.STEPTRAINER_LINES
+    for source, name, lines in (
+        ("steptrainer", "s1", steps[::2]), ("accelerometer", "a1", phones[::2]), ("steptrainer", "s2", steps[1::2]), ("accelerometer", "a2", phones[1::2])
+    ):
+        deliver(landing, source, name, lines)
+        if name == "a2":
+            with pytest.raises(Exception, match="simulated crash"):
+                job(CrashingRefresh).run()
+        job().run()
+    for name in schemas.ZONE_SCHEMAS:
+        assert same(job().table(name), zone.table(name)), name
+    assert first and first <= set(glob.glob(f"{scratch_dir}/lake/*/batch_id=0/part*"))
+
+
 class CrashingPairsLoad(SensorPairsLoad):
     """Crashes after each batch's writes, before the batch is committed."""
 
