@@ -73,6 +73,13 @@ def register_landing_tables(spark: SparkSession, database: str, lake_root: str)
     return catalog_columns(spark, database, list(schemas.LANDING_TABLES.values()))
 
 
+def drop_landing_tables(spark: SparkSession, database: str) -> None:
+    """Take the three landing tables out of the catalog. Their files stay, and can be registered again."""
+    for table in schemas.LANDING_TABLES.values():
+        spark.sql(f"DROP VIEW IF EXISTS {_check(database)}.{table}")
+        spark.sql(f"DROP TABLE IF EXISTS {_check(database)}.{table}_files")
+
+
 def catalog_columns(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
     """Columns of registered tables as the catalog reports them (name, 1-based ordinal, type)."""
     rows = []

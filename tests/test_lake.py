@@ -187,3 +187,13 @@ def test_late_delivery_counts_once(spark, scratch_dir):
     before = {name: spark.table(f"late_test.{name}").count() for name in tables}
     lake.add_delivery(spark, records, "late", scratch_dir, "late_test")
     assert {name: spark.table(f"late_test.{name}").count() for name in tables} == before
+
+
+def test_dropped_landing_tables_leave_their_files(spark, scratch_dir):
+    for table in schemas.LANDING_TABLES.values():
+        spark.createDataFrame([("{}",)], "value string").write.text(f"{scratch_dir}/{table}")
+    for _ in range(2):
+        assert catalog.register_landing_tables(spark, "dropped_landing", scratch_dir).count() == 17
+        assert spark.table("dropped_landing.customer_landing").count() == 1
+        catalog.drop_landing_tables(spark, "dropped_landing")
+        assert not spark.catalog.listTables("dropped_landing")
