@@ -81,14 +81,14 @@ class NoticeAutomaton:
             last = 0
             for word in sequence:
                 last = self._append(last, word)
-        self.ends: list[dict[int, int]] = [{} for _ in self.link]
+        self.ends: list[dict[int, list[int]]] = [{} for _ in self.link]
         self.phrases: list[list[int]] = [[] for _ in self.link]
         for k, (sequence, _) in enumerate(self.notices):
             state = 0
             for end, word in enumerate(sequence):
                 state = above = self.steps[state][word]
                 while above > 0:
-                    self.ends[above].setdefault(k, end)
+                    self.ends[above].setdefault(k, []).append(end)
                     above = self.link[above]
         for k, (sequence, _) in enumerate(self.wanted):
             state = 0
@@ -155,17 +155,22 @@ class NoticeAutomaton:
         return found, runs
 
     def spans(self, runs: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
-        """Chained runs as (label, first word, last word, share of the notice covered)."""
-        chains: dict[int, list[tuple[int, int, set[int]]]] = defaultdict(list)
+        """Chained runs as (label, first word, last word, share of the notice covered).
+
+        A chain goes on only with a later part of its notice, wherever that part is repeated.
+        """
+        chains: dict[int, list[tuple[int, int, int, set[int]]]] = defaultdict(list)
         for state, length, last in runs:
-            for k, end in self.ends[state].items():
-                first, covered = last + 1 - length, set(range(end + 1 - length, end + 1))
+            for k, ends in self.ends[state].items():
+                first, end, before = last + 1 - length, ends[0], set()
                 if chains[k] and first - chains[k][-1][1] <= MOST_GAP:
-                    start, _, before = chains[k].pop()
-                    first, covered = start, before | covered
-                chains[k].append((first, last, covered))
+                    later = [x for x in ends if x > chains[k][-1][2]]
+                    if later:
+                        first, _, _, before = chains[k].pop()
+                        end = later[0]
+                chains[k].append((first, last, end, before | set(range(end + 1 - length, end + 1))))
         return sorted(
-            (self.notices[k][1], first, last, len(covered) / len(self.notices[k][0])) for k, own in chains.items() for first, last, covered in own
+            (self.notices[k][1], first, last, len(covered) / len(self.notices[k][0])) for k, own in chains.items() for first, last, _, covered in own
         )
 
 

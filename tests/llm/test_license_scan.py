@@ -48,3 +48,16 @@ def test_query_matches_sql(spark):
     base = frame.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")
     assert_matches_sql(base, LICENSE_PHRASES_SQL, "documents")
     assert frame.where("labels not like '%' || base_labels || '%' or score < 0 or score > 1").count() == 0
+
+
+def test_parts_of_a_notice_count_in_its_order_only():
+    notice = "you may use copy and change this work you may sell and give this work away".split()
+    machine = NoticeAutomaton([(" ".join(notice), "own")], [])
+
+    def covered(words):
+        spans = machine.spans(machine.scan([w.encode() for w in words])[1])
+        return max(share for *_, share in spans), len(spans)
+
+    assert covered(notice) == covered([*notice[:8], "indeed", *notice[8:]]) == (1.0, 1)
+    share, chains = covered([*notice[8:], "indeed", *notice[:8]])
+    assert share < 0.6 and chains > 1
