@@ -28,11 +28,14 @@ def test_empty_tables(spark):
 
 
 def test_held_out_toxic_documents(spark):
-    folder = SCALE.replace("sf0.001", "sf0.01")
+    folder = SCALE.replace("sf0.001", "sf0.1")
     grades = label_grades(spark.read.parquet(f"{folder}/labels.parquet"))
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     learn = F.crc32(F.col("doc_id").cast("string")) % 3 > 0
     judged = select_by_grade(docs, train_grades(docs, grades.where(learn))).join(grades.where(~learn), "doc_id")
-    right = judged.agg(F.avg((F.col("kept") == (F.col("grade") > 0)).cast("int"))).first()[0]
-    assert right > 0.85
+    good = F.col("grade") > 0
+    right, all_kept, caught, lost = judged.agg(
+        F.avg((F.col("kept") == good).cast("int")), F.avg(good.cast("int")), F.avg(F.when(~good, (~F.col("kept")).cast("int"))), F.avg(F.when(good, (~F.col("kept")).cast("int")))
+    ).first()
+    assert right > all_kept + 0.02 and caught > 0.4 and lost < 0.02, (right, all_kept, caught, lost)
     assert document_grades(spark, SCALE).count() == spark.read.parquet(f"{SCALE}/documents.parquet").count()
