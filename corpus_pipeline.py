@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from sensorlake.llm.language_id import UNDETERMINED, fit_languages, has_letters,
 from sensorlake.llm.line_dedup import drop_repeated_lines
 from sensorlake.llm.near_dedup import near_duplicates
 from sensorlake.llm.packing import pack_pieces, token_pieces
-from sensorlake.llm.storage import read_table, stored
+from sensorlake.llm.storage import FILTER_BITS, bit_filter, has_bits, read_table, stored
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,12 +49,18 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates, that with the smallest id. Equal rows count as one."""
     groups = stored(near_duplicates(docs).select("doc_id", "kept"), "near-duplicates")
-    dropped = groups.where(~F.col("kept")).select("doc_id")
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("repeated"))
-    # Only rows that share their id can be equal, so only these are moved to be compared.
-    again = F.col("doc_id").eqNullSafe(F.col("repeated"))
-    left = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    return left.join(repeated, again, "left_anti").union(left.join(repeated, again, "left_semi").distinct())
+    left = docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Only rows that share their id can be equal. So no others are moved to be compared,
+    # but for the few that a filter of fixed size takes for them.
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit")
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select(bit).distinct()
+    known = spark.sparkContext.broadcast(bit_filter(repeated))
+
+    @F.arrow_udf("boolean")
+    def may_repeat(bits: pa.Array) -> pa.Array:
+        return pa.array(has_bits(known.value, bits.to_numpy()))
+
+    return left.where(~may_repeat(bit)).union(left.where(may_repeat(bit)).distinct())
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

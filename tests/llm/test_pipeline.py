@@ -40,3 +40,12 @@ def test_documents_without_labels_stay(spark):
 def test_pipeline_runs_over_stored_documents(spark):
     packed = corpus_pipeline.run(spark, SCALE)
     assert packed.count() > 100 and packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
+
+
+def test_equal_rows_and_columns_named_like_counts(spark):
+    text = "a line of its own\nsome more words that nobody else has"
+    rows = [(1, text, "x")] * 3 + [(None, "no id", "y")] * 2 + [(2, text + " here", "z"), (3, "other words", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_lines string")
+    assert sorted(r.n_lines for r in corpus_pipeline.without_repeated_lines(spark, docs, "").collect()) == sorted(r[2] for r in rows)
+    left = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted({*rows} - {rows[5]}, key=str)
