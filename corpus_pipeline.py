@@ -49,7 +49,9 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates, that with the smallest id. Equal rows count as one."""
     groups = stored(near_duplicates(docs).select("doc_id", "kept"), "near-duplicates")
-    left = docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Stored by themselves, the dropped ids are a small table while they are few, and documents stay where they are.
+    dropped = stored(groups.where(~F.col("kept")).select("doc_id"), "dropped-documents")
+    left = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
     # Only rows that share their id can be equal. So no others are moved to be compared,
     # but for the few that a filter of fixed size takes for them.
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit")
