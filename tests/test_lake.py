@@ -1,5 +1,6 @@
 """Catalog registration, JSON zone storage and end-to-end lake runs."""
 
+import glob
 import os
 
 import pytest
@@ -197,3 +198,10 @@ def test_dropped_landing_tables_leave_their_files(spark, scratch_dir):
         assert spark.table("dropped_landing.customer_landing").count() == 1
         catalog.drop_landing_tables(spark, "dropped_landing")
         assert not spark.catalog.listTables("dropped_landing")
+
+
+@pytest.mark.parametrize("query", [lake.late_delivery_backfill])
+def test_whole_lakes_are_stored_compressed(spark, scratch_dir, query):
+    query(spark, data_dir("sf0.001"), scratch_dir, f"packed_{query.__name__}")
+    files = glob.glob(f"{scratch_dir}/**/part-*", recursive=True)
+    assert files and all(f.endswith(".json.gz") for f in files)
