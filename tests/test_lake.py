@@ -200,7 +200,7 @@ def test_dropped_landing_tables_leave_their_files(spark, scratch_dir):
         assert not spark.catalog.listTables("dropped_landing")
 
 
-@pytest.mark.parametrize("query", [lake.late_delivery_backfill, lake.lake_end_to_end])
+@pytest.mark.parametrize("query", [lake.late_delivery_backfill, lake.lake_end_to_end, lake.zone_schema_evolution_append])
 def test_whole_lakes_are_stored_compressed(spark, scratch_dir, query):
     query(spark, data_dir("sf0.001"), scratch_dir, f"packed_{query.__name__}")
     files = glob.glob(f"{scratch_dir}/**/part-*", recursive=True)
