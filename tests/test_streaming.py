@@ -196,3 +196,12 @@ def test_replacing_a_table_leaves_no_earlier_batch(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
     assert [r.id for r in sinks.read_table(spark, f"{scratch_dir}/t", T.StructType().add("id", "long")).collect()] == [1]
+
+
+def test_line_counts_keep_little_state(spark, scratch_dir):
+    landing, base = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    deliver(landing, "customer", "a.json", golden.CUSTOMER_LINES)
+    LandingLineCounts(spark, landing, f"{base}/t", f"{base}/c").run()
+    assert len(glob.glob(f"{base}/c/state/0/[0-9]*")) <= len(schemas.LANDING_SCHEMAS)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
