@@ -61,14 +61,17 @@ def steptrainer_without_time_match(spark: SparkSession, folder: str) -> DataFram
 
 
 def readings_before_consent(spark: SparkSession, folder: str) -> DataFrame:
-    """Trusted pairs whose reading predates the matched record's consent time."""
+    """Trusted pairs whose reading predates the matched record's consent time.
+
+    Each e-mail's consent times are gathered first, so that a person with very
+    many readings can be spread over several tasks.
+    """
     landing = Landing.from_folder(spark, folder)
-    cust = zones.customer_trusted(landing.customer).select("email", "shareWithResearchAsOfDate").alias("c")
-    acc = landing.accelerometer.alias("a")
-    cond = (F.col("a.user") == F.col("c.email")) & (F.col("a.timeStamp") < F.col("c.shareWithResearchAsOfDate"))
-    return acc.join(cust, cond, "inner").select(
-        "a.user", "a.timeStamp", "c.shareWithResearchAsOfDate", "a.x", "a.y", "a.z"
-    )
+    records = zones.customer_trusted(landing.customer).where("email IS NOT NULL")
+    consents = records.groupBy("email").agg(F.collect_list("shareWithResearchAsOfDate").alias("consents"))
+    pairs = joins.join_unique(landing.accelerometer, "user", consents, "email", "inner")
+    later = F.filter("__r.consents", lambda consent: consent > F.col("__l.timeStamp"))
+    return pairs.select("__l.user", "__l.timeStamp", F.explode(later).alias("shareWithResearchAsOfDate"), "__l.x", "__l.y", "__l.z")
 
 
 def email_case_variants(spark: SparkSession, folder: str) -> DataFrame:

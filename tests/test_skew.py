@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake import schemas
 from sensorlake.operators import graph, joins
-from sensorlake.plans import zones
+from sensorlake.plans import audits, zones
 from sensorlake.sources.landing import Landing
 
 SKEW_CONF = {
@@ -111,3 +112,18 @@ def test_equal_rows_of_a_hot_key_are_spread(spark):
         assert sum(per_task) == 100_000 and max(per_task) < 40_000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_readings_before_consent_spread_one_person(spark, scratch_dir, skew_conf):
+    readings = spark.range(4000).selectExpr("'a@example.org' AS user", "id AS timeStamp", "0F AS x", "0F AS y", "0F AS z")
+    readings.write.parquet(f"{scratch_dir}/accelerometer_landing.parquet")
+    customers = [(None, "a@example.org", None, None, None, None, None, consent, None) for consent in (1000, 4000, None)]
+    spark.createDataFrame(customers, schemas.CUSTOMER_LANDING).write.parquet(f"{scratch_dir}/customer_landing.parquet")
+    spark.createDataFrame([], schemas.STEPTRAINER_LANDING).write.parquet(f"{scratch_dir}/steptrainer_landing.parquet")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = audits.readings_before_consent(spark, scratch_dir)
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(sizes) == 5000 and max(sizes) < 4000
