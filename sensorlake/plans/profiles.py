@@ -13,6 +13,7 @@ import math
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake.functions.columns import epoch_ms_day
 from sensorlake.operators import joins
@@ -22,6 +23,9 @@ from sensorlake.sources.landing import Landing
 
 FEATURES = ("distanceFromObject", "x", "y", "z")
 
+# Rows of a column with hardly any repeats that one task counts by value.
+ROWS_COUNTED_TOGETHER = 1_000_000
+
 # Key columns of the landing tables that joins use.
 JOIN_KEYS = (
     ("customer_landing", "email"),
@@ -294,12 +298,18 @@ def top_reading_users(spark: SparkSession, folder: str, top: int = 10) -> DataFr
     )
 
 
+def _in_small_parts(values: DataFrame, column: str, rows: int = ROWS_COUNTED_TOGETHER) -> DataFrame:
+    """``values`` dealt by ``column``, with about ``rows`` rows in each partition."""
+    return values.repartition(values.count() // rows + 1, column)
+
+
 def join_key_skew(spark: SparkSession, folder: str) -> DataFrame:
     """Most frequent value of every join key column, its rows and share of the table.
 
     Per table, one aggregate counts rows and each key column's nulls; per key
     column, a partial aggregate counts values and a per-partition top-1
     (``TakeOrderedAndProject``) picks the most frequent, ties to the smallest.
+    Times hardly repeat, so they are dealt out in small parts before counting.
     """
     landing = Landing.from_folder(spark, folder)
     stats = None
@@ -314,9 +324,11 @@ def join_key_skew(spark: SparkSession, folder: str) -> DataFrame:
         )
         stats = part if stats is None else stats.unionByName(part)
         for column in cols:
+            values = df.select(column).where(F.col(column).isNotNull())
+            if isinstance(df.schema[column].dataType, T.LongType):
+                values = _in_small_parts(values, column)
             top = (
-                df.where(F.col(column).isNotNull())
-                .groupBy(F.col(column).alias("v"))
+                values.groupBy(F.col(column).alias("v"))
                 .agg(F.count(F.lit(1)).alias("top_rows"))
                 .orderBy(F.col("top_rows").desc(), F.col("v").asc())
                 .limit(1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.operators import graph, joins
-from sensorlake.plans import audits, zones
+from sensorlake.plans import audits, profiles, zones
 from sensorlake.sources.landing import Landing
 
 SKEW_CONF = {
@@ -127,3 +127,9 @@ def test_readings_before_consent_spread_one_person(spark, scratch_dir, skew_conf
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert sum(sizes) == 5000 and max(sizes) < 4000
+
+
+def test_times_are_counted_in_small_parts(spark):
+    parts = profiles._in_small_parts(spark.range(5000), "id", rows=1000)
+    sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 6 and max(sizes) < 1200
