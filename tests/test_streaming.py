@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import types as T
 
 from sensorlake import schemas
+from sensorlake.operators import joins
 from sensorlake.plans import zones
 from sensorlake.streaming import sinks
 from sensorlake.streaming.incremental import AccelerometerTrustedLoad, CustomerTrustedLoad, Paths
@@ -96,6 +97,17 @@ def test_accelerometer_load_matches_batch_job(spark, scratch_dir):
     assert same(out, zones.Zones(golden.landing(spark)).accelerometer_trusted)
 
 
+def test_small_batches_are_not_searched_for_hot_keys(spark, scratch_dir, monkeypatch):
+    landing = os.path.join(scratch_dir, "in")
+    deliver(landing, "accelerometer", "a.json", golden.ACCELEROMETER_LINES)
+    searched = []
+    monkeypatch.setattr(joins, "hot_keys", lambda *args: searched.append(args) or [])
+    customers = golden.landing(spark).customer
+    for name, limit in (("limited", 1), ("whole", None)):
+        out = AccelerometerTrustedLoad(spark, landing, paths(os.path.join(scratch_dir, name)), customers, limit).run()
+        assert out.count() > 0 and len(searched) == (limit is None)
+
+
 def test_line_counts_survive_restart(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "in")
     base = os.path.join(scratch_dir, "out")
