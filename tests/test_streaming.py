@@ -198,6 +198,20 @@ def test_sensor_pairs_do_not_depend_on_arrival(spark, scratch_dir):
     assert [r.reason for r in job().quarantined().collect()] == ["not_json"]
 
 
+def test_sensor_pairs_read_only_the_days_of_a_batch(spark, scratch_dir, monkeypatch):
+    landing, zone = os.path.join(scratch_dir, "in"), zones.Zones(golden.landing(spark))
+    searched = []
+    monkeypatch.setattr(joins, "hot_keys", lambda *args: searched.append(args) or [])
+    deliver(landing, "accelerometer", "a.json", golden.ACCELEROMETER_LINES)
+    deliver(landing, "steptrainer", "s.json", golden.STEPTRAINER_LINES)
+    customers, curated = golden.landing(spark).customer, zone.customer_curated.checkpoint()
+    searched.clear()
+    places = os.path.join(scratch_dir, "lake"), os.path.join(scratch_dir, "ck")
+    SensorPairsLoad(spark, landing, *places, customers, curated, max_files_per_trigger=1).run()
+    assert not searched
+    assert glob.glob(f"{scratch_dir}/lake/accelerometer_readings/day_slot=*/batch_id=*/part*")
+
+
 def test_replacing_a_table_leaves_no_earlier_batch(spark, scratch_dir):
     schema = "id long"
     before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
