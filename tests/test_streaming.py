@@ -169,6 +169,25 @@ def test_readings_of_known_customers_are_appended(spark, scratch_dir):
     assert first and first <= set(glob.glob(f"{scratch_dir}/lake/*/batch_id=0/part*"))
 
 
+def test_late_customers_extend_the_zone_tables(spark, scratch_dir):
+    landing, zone = os.path.join(scratch_dir, "in"), zones.Zones(golden.landing(spark))
+
+    def job():
+        return LakeRefresh(spark, landing, os.path.join(scratch_dir, "lake"), os.path.join(scratch_dir, "ck"))
+
+    deliver(landing, "accelerometer", "a.json", golden.ACCELEROMETER_LINES)
+    deliver(landing, "steptrainer", "s.json", golden.STEPTRAINER_LINES)
+    stored = set()
+    for part in (0, 1):
+        deliver(landing, "customer", f"c{part}.json", golden.CUSTOMER_LINES[part::2])
+        job().run()
+        files = set(glob.glob(f"{scratch_dir}/lake/*/batch_id=*/part*"))
+        assert stored < files
+        stored = files
+    for name in schemas.ZONE_SCHEMAS:
+        assert same(job().table(name), zone.table(name)), name
+
+
 class CrashingPairsLoad(SensorPairsLoad):
     """Crashes after each batch's writes, before the batch is committed."""
 
