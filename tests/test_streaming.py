@@ -250,3 +250,11 @@ def test_line_counts_keep_little_state(spark, scratch_dir):
     LandingLineCounts(spark, landing, f"{base}/t", f"{base}/c").run()
     assert len(glob.glob(f"{base}/c/state/0/[0-9]*")) <= len(schemas.LANDING_SCHEMAS)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_limited_batches_leave_the_customer_counts_in_place(spark, scratch_dir):
+    customers, readings = golden.landing(spark).customer, golden.landing(spark).accelerometer
+    job = AccelerometerTrustedLoad(spark, scratch_dir, paths(scratch_dir), customers, max_files_per_trigger=1)
+    rows = job.transform(readings)
+    assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert same(rows, zones.Zones(golden.landing(spark)).accelerometer_trusted)
