@@ -52,14 +52,8 @@ def time_join_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fanout(step: DataFrame, accel: DataFrame) -> DataFrame:
-    s = step.where(F.col("sensorReadingTime").isNotNull()).groupBy(
-        F.col("sensorReadingTime").alias("reading_time")
-    ).agg(F.count(F.lit(1)).alias("step_rows"))
-    a = accel.where(F.col("timeStamp").isNotNull()).groupBy(F.col("timeStamp").alias("a_time")).agg(
-        F.count(F.lit(1)).alias("accel_rows")
-    )
-    joined = s.join(a, s["reading_time"] == a["a_time"], "inner")
-    return joined.select("reading_time", "step_rows", "accel_rows", (F.col("step_rows") * F.col("accel_rows")).alias("pairs"))
+    counts = joins.shared_key_counts(step, "sensorReadingTime", accel, "timeStamp").toDF("reading_time", "step_rows", "accel_rows")
+    return counts.withColumn("pairs", F.col("step_rows") * F.col("accel_rows"))
 
 
 def approx_time_join_size(spark: SparkSession, folder: str) -> DataFrame:
