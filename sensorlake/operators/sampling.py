@@ -14,6 +14,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.operators.joins import shared_key_counts
+
 #: A line is cut into this many parts, so that no task adds up all of it.
 PARTS = 16_384
 #: Products of row counts can have more than 64 bits.
@@ -60,9 +62,9 @@ def sample_join(left: DataFrame, left_key: str, right: DataFrame, right_key: str
     empty join gives an empty sample. The driver holds ``size`` random numbers.
     """
     sides = [side.where(side[key].isNotNull()).withColumnRenamed(key, "key") for side, key in ((left, left_key), (right, right_key))]
-    counts = [side.groupBy("key").agg(F.count("*").alias(name)) for side, name in zip(sides, ("rows", "others"))]
+    counts = shared_key_counts(sides[0], "key", sides[1], "key").toDF("key", "rows", "others")
     weight = F.col("rows").cast("decimal(19,0)") * F.col("others").cast("decimal(19,0)")
-    keys = counts[0].join(counts[1], "key").select(F.lit(0).alias("all"), F.struct("key", "others").alias("item"), weight.cast(POSITION).alias("weight"))
+    keys = counts.select(F.lit(0).alias("all"), F.struct("key", "others").alias("item"), weight.cast(POSITION).alias("weight"))
     keys = keys.checkpoint()
     total = int(keys.agg(F.sum("weight")).first()[0] or 0)
     draw = random.Random(seed)
